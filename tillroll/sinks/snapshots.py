@@ -1,0 +1,82 @@
+"""Versioned snapshot tables with a commit log.
+
+Plain Parquet cannot update rows in place, so a keyed table that is merged
+batch after batch is kept as immutable versions. A version may hold several
+named parts (for example a running aggregate and the list of input files it
+covers). Its data folders are written first; appending one row to the commit
+log is the commit point. A run that dies before that row lands leaves only
+unreferenced folders, so rerunning it cannot double count, and committing a
+version number that already exists is refused, so replays are harmless.
+
+Every step is an ordinary Spark read or write, so the root can live on any
+Hadoop-compatible store.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version long, part string, folder string"
+
+
+class SnapshotStore:
+    def __init__(self, spark: SparkSession, root: str, parts: dict[str, str]):
+        """``parts`` maps each part name to its schema as a DDL string."""
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.parts = dict(parts)
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+
+    def latest_version(self) -> int | None:
+        """Highest committed version, or None before the first commit."""
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def _folders(self, version: int) -> dict[str, str]:
+        log = self._log()
+        if log is None:
+            return {}
+        rows = log.filter(F.col("version") == version).select("part", "folder").collect()
+        return {r["part"]: r["folder"] for r in rows}
+
+    def read(self, part: str, version: int | None = None) -> DataFrame:
+        """A part of a version (default: the latest); empty before any commit."""
+        schema = self.parts[part]
+        v = self.latest_version() if version is None else version
+        folder = self._folders(v).get(part) if v is not None else None
+        if folder is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder)
+
+    def commit(self, version: int, data: dict[str, DataFrame]) -> bool:
+        """Write every part of ``version`` and commit it; False (and nothing
+        written) when the version is already committed."""
+        if self._folders(version):
+            return False
+        token = uuid.uuid4().hex[:12]
+        rows = []
+        for part, df in data.items():
+            folder = f"{self.root}/{part}/v={version:012d}-{token}"
+            df.select(*[f.name for f in self.spark.createDataFrame([], self.parts[part]).schema.fields]).write.mode(
+                "errorifexists"
+            ).parquet(folder)
+            rows.append((version, part, folder))
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return True
