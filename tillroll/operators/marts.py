@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import first_of_month
+from tillroll.functions.numbers import exact_sum
 
 
 def sort_revenue_desc(df: DataFrame) -> DataFrame:
@@ -26,7 +27,7 @@ def sales_by_category(monthly: DataFrame) -> DataFrame:
     """Revenue, quantity and transaction count per category (count = sum of counts)."""
     return sort_revenue_desc(
         monthly.groupBy("category").agg(
-            F.sum("total_revenue").alias("total_revenue"),
+            exact_sum("total_revenue").alias("total_revenue"),
             F.sum("total_quantity").alias("total_quantity"),
             F.sum("transaction_count").alias("transaction_count"),
         )
@@ -38,7 +39,7 @@ def sales_over_time(monthly: DataFrame) -> DataFrame:
     return sort_chronological(
         monthly.groupBy("year", "month")
         .agg(
-            F.sum("total_revenue").alias("total_revenue"),
+            exact_sum("total_revenue").alias("total_revenue"),
             F.sum("total_quantity").alias("total_quantity"),
         )
         .select("year", "month", first_of_month("year", "month").alias("sale_month"), "total_revenue", "total_quantity")
@@ -47,9 +48,9 @@ def sales_over_time(monthly: DataFrame) -> DataFrame:
 
 def revenue_by_category_tile(monthly: DataFrame) -> DataFrame:
     """Bar chart data: revenue per category, highest first."""
-    return sort_revenue_desc(monthly.groupBy("category").agg(F.sum("total_revenue").alias("total_revenue")))
+    return sort_revenue_desc(monthly.groupBy("category").agg(exact_sum("total_revenue").alias("total_revenue")))
 
 
 def revenue_over_time_tile(monthly: DataFrame) -> DataFrame:
     """Line chart data: revenue per year and month in time order."""
-    return sort_chronological(monthly.groupBy("year", "month").agg(F.sum("total_revenue").alias("total_revenue")))
+    return sort_chronological(monthly.groupBy("year", "month").agg(exact_sum("total_revenue").alias("total_revenue")))

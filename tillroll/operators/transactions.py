@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_in_path, first_of_month, strict_iso_date
+from tillroll.functions.numbers import exact_sum
 
 GROUP_KEYS = ("category", "year", "month")
 
@@ -35,7 +36,7 @@ def monthly_aggregate(txns: DataFrame) -> DataFrame:
     rows = with_sale_period(with_revenue(txns.select("category", "quantity", "unit_price", "sale_date")))
     return rows.groupBy(*GROUP_KEYS).agg(
         F.sum("quantity").alias("total_quantity"),
-        F.sum("revenue").alias("total_revenue"),
+        exact_sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
 
@@ -47,7 +48,7 @@ def merge_monthly_aggregates(*aggregates: DataFrame) -> DataFrame:
         stacked = stacked.unionByName(other)
     return stacked.groupBy(*GROUP_KEYS).agg(
         F.sum("total_quantity").alias("total_quantity"),
-        F.sum("total_revenue").alias("total_revenue"),
+        exact_sum("total_revenue").alias("total_revenue"),
         F.sum("transaction_count").alias("transaction_count"),
     )
 

@@ -56,6 +56,10 @@ class SnapshotStore:
         rows = log.filter(F.col("version") == version).select("part", "folder").collect()
         return {r["part"]: r["folder"] for r in rows}
 
+    def has_version(self, version: int) -> bool:
+        """Whether ``version`` is committed."""
+        return bool(self._folders(version))
+
     def read(self, part: str, version: int | None = None) -> DataFrame:
         """A part of a version (default: the latest); empty before any commit."""
         schema = self.parts[part]
@@ -68,7 +72,7 @@ class SnapshotStore:
     def commit(self, version: int, data: dict[str, DataFrame]) -> bool:
         """Write every part of ``version`` and commit it; False (and nothing
         written) when the version is already committed."""
-        if self._folders(version):
+        if self.has_version(version):
             return False
         token = uuid.uuid4().hex[:12]
         rows = []
