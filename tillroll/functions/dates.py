@@ -10,25 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A date written exactly as four, two and two digits separated by hyphens.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Leading and trailing white space.
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+# White space removed from both ends of a date: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+EDGE_SPACE_CHARS = " \t\n\r\f\u000b"
 
 
 def strip_edges(col: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and line breaks included)."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, EDGE_SPACE_PATTERN, "")
+    return F.trim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_SPACE_CHARS))
 
 
 def strict_iso_date(col: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` after trimming; NULL for anything else.
 
     Impossible calendar dates (``2023-02-30``), other layouts (``01/15/2024``),
-    single-digit parts, empty strings and NULLs all give NULL.
+    single-digit parts, empty strings and NULLs all give NULL. The strict
+    pattern fixes month and day at two digits, so requiring ten characters
+    fixes the year at four.
     """
     text = strip_edges(col)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def first_of_month(year: Column | str, month: Column | str) -> Column:

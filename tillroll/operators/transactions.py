@@ -23,8 +23,12 @@ def with_revenue(txns: DataFrame) -> DataFrame:
 def with_sale_period(txns: DataFrame, date_col: str = "sale_date") -> DataFrame:
     """``year`` and ``month`` of the sale date; NULL when the date does not parse
     as a trimmed ``yyyy-MM-dd`` calendar date. Rows are never dropped."""
-    parsed = strict_iso_date(date_col)
-    return txns.withColumn("year", F.year(parsed)).withColumn("month", F.month(parsed))
+    with_day = txns.withColumn("_sale_day", strict_iso_date(date_col))
+    return (
+        with_day.withColumn("year", F.year("_sale_day"))
+        .withColumn("month", F.month("_sale_day"))
+        .drop("_sale_day")
+    )
 
 
 def monthly_aggregate(txns: DataFrame) -> DataFrame:
