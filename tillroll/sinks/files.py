@@ -23,11 +23,15 @@ def write_partitioned(
 
     Rows are first hash-partitioned on the same columns, so each output
     partition is written by one task and lands as one file instead of one per
-    task. By default the whole dataset is replaced; with
-    ``replace_only_written_partitions`` only partitions present in ``df`` are.
+    task. The task count is the session's shuffle partition setting, given
+    explicitly so adaptive execution does not merge a small result into one
+    task that would then create every partition folder alone. By default the
+    whole dataset is replaced; with ``replace_only_written_partitions`` only
+    partitions present in ``df`` are.
     """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     writer = (
-        df.repartition(*[F.col(c) for c in partition_cols])
+        df.repartition(tasks, *[F.col(c) for c in partition_cols])
         .write.mode("overwrite")
         .option("compression", "snappy")
         .option("partitionOverwriteMode", "dynamic" if replace_only_written_partitions else "static")
