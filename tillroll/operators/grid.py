@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import decimal_or_null
 from tillroll.functions.tokens import is_year_line, whitespace_tokens
+from tillroll.operators.common import keep_where
 
 # Folder of the published snapshots inside the raw area.
 DEFAULT_ROOT = "raw/mrts"
@@ -64,8 +65,8 @@ def year_lines(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13)
     twelve months); ``min_tokens=2`` also admits unfinished years.
     """
     files = with_grid_file(lines, root).withColumn("tokens", whitespace_tokens("value"))
-    return files.filter(is_year_line(F.col("tokens"), min_tokens)).select(
-        "path", "line_number", "ingest_date", "category", "tokens"
+    return keep_where(
+        files, is_year_line(F.col("tokens"), min_tokens), ("path", "line_number", "ingest_date", "category", "tokens")
     )
 
 
@@ -124,8 +125,8 @@ def is_candidate(year: Column, sales: Column) -> Column:
 def candidates(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13) -> DataFrame:
     """Usable monthly figures from every snapshot, nothing deduplicated."""
     cells = unpivot_months(lines, root, min_tokens)
-    return cells.filter(is_candidate(F.col("year"), F.col("sales"))).select(
-        "path", "ingest_date", "category", "year", "month", "sales"
+    return keep_where(
+        cells, is_candidate(F.col("year"), F.col("sales")), ("path", "ingest_date", "category", "year", "month", "sales")
     )
 
 
@@ -137,10 +138,8 @@ def cell_rejects(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
         .when(~F.col("year").between(FIRST_YEAR, LAST_YEAR), "year_out_of_range")
         .when(~((F.col("sales") > MIN_SALES_EXCLUSIVE) & (F.col("sales") < MAX_SALES_EXCLUSIVE)), "sales_out_of_range")
     )
-    return (
-        cells.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("path", "line_number", "month", "token", "reason")
+    return keep_where(
+        cells.withColumn("reason", reason), F.col("reason").isNotNull(), ("path", "line_number", "month", "token", "reason")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_in_path, first_of_month, strict_iso_date
 from tillroll.functions.numbers import exact_sum
+from tillroll.operators.common import keep_where, union_by_name
 
 GROUP_KEYS = ("category", "year", "month")
 
@@ -47,10 +48,7 @@ def monthly_aggregate(txns: DataFrame) -> DataFrame:
 
 def merge_monthly_aggregates(*aggregates: DataFrame) -> DataFrame:
     """Add up monthly aggregates of disjoint row sets (NULL keys match NULL keys)."""
-    stacked = aggregates[0]
-    for other in aggregates[1:]:
-        stacked = stacked.unionByName(other)
-    return stacked.groupBy(*GROUP_KEYS).agg(
+    return union_by_name(aggregates).groupBy(*GROUP_KEYS).agg(
         F.sum("total_quantity").alias("total_quantity"),
         exact_sum("total_revenue").alias("total_revenue"),
         F.sum("transaction_count").alias("transaction_count"),
@@ -107,9 +105,7 @@ def unplaced_rows(txns: DataFrame) -> DataFrame:
         .when(F.col("unit_price").isNull(), "price_missing")
         .when(F.col("category").isNull(), "category_missing")
     )
-    return (
-        txns.select("id", "source_file", "sale_date", "quantity", "unit_price", "category")
-        .withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("id", "source_file", "sale_date", "reason")
+    with_reason = txns.select("id", "source_file", "sale_date", "quantity", "unit_price", "category").withColumn(
+        "reason", reason
     )
+    return keep_where(with_reason, F.col("reason").isNotNull(), ("id", "source_file", "sale_date", "reason"))
