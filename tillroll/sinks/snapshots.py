@@ -18,43 +18,53 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version long, part string, folder string"
 
 
 class SnapshotStore:
+    """Versions of named parts under ``root``, committed through a log.
+
+    One writer at a time: the commit log is read once and remembered until
+    this instance commits or :meth:`refresh` is called (streams call it at
+    the start of every micro-batch).
+    """
+
     def __init__(self, spark: SparkSession, root: str, parts: dict[str, str]):
         """``parts`` maps each part name to its schema as a DDL string."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = dict(parts)
+        self._entries: list[tuple[int, str, str]] | None = None
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err):
-                return None
-            raise
+    def refresh(self) -> None:
+        """Forget the remembered commit log."""
+        self._entries = None
+
+    def _log(self) -> list[tuple[int, str, str]]:
+        """(version, part, folder) of every commit; the log holds one small row
+        per part and version, so it is read whole."""
+        if self._entries is None:
+            try:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+                self._entries = [(r["version"], r["part"], r["folder"]) for r in rows]
+            except AnalysisException as err:
+                if "PATH_NOT_FOUND" not in str(err):
+                    raise
+                self._entries = []
+        return self._entries
 
     def latest_version(self) -> int | None:
         """Highest committed version, or None before the first commit."""
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        versions = [v for v, _, _ in self._log()]
+        return max(versions) if versions else None
 
     def _folders(self, version: int) -> dict[str, str]:
-        log = self._log()
-        if log is None:
-            return {}
-        rows = log.filter(F.col("version") == version).select("part", "folder").collect()
-        return {r["part"]: r["folder"] for r in rows}
+        return {part: folder for v, part, folder in self._log() if v == version}
 
     def has_version(self, version: int) -> bool:
         """Whether ``version`` is committed."""
@@ -78,9 +88,9 @@ class SnapshotStore:
         rows = []
         for part, df in data.items():
             folder = f"{self.root}/{part}/v={version:012d}-{token}"
-            df.select(*[f.name for f in self.spark.createDataFrame([], self.parts[part]).schema.fields]).write.mode(
-                "errorifexists"
-            ).parquet(folder)
+            columns = [f.name for f in self.spark.createDataFrame([], self.parts[part]).schema.fields]
+            df.select(*columns).write.mode("errorifexists").parquet(folder)
             rows.append((version, part, folder))
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.refresh()
         return True

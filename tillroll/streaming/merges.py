@@ -43,6 +43,7 @@ def start_latest_upsert(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        store.refresh()
         if store.has_version(version):
             return
         incoming = latest_per_key(batch)
@@ -79,6 +80,7 @@ def start_monthly_totals(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        store.refresh()
         if store.has_version(version):
             return
         previous = store.read("totals")

@@ -35,6 +35,7 @@ def start_sales_aggregate(
     rows = stream_sale_csv(spark, landing, max_files_per_trigger=max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         store.commit(batch_id + 1, {"aggregate": batch})
 
     writer = monthly_aggregate(rows).writeStream.outputMode("complete").foreachBatch(commit)
