@@ -2,7 +2,6 @@ import csv
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tillroll.operators import growth, marts
 from tillroll.operators import transactions as tx

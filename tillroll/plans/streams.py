@@ -36,11 +36,14 @@ def stream_decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole stream job from the earliest message to the end; returns the
-    partitioned output as committed."""
+    """Whole stream job from the earliest message to the end, registering its
+    output as ``retail.retail_sales_streaming``; returns the partitioned output
+    as committed."""
     work = fresh_dir(spark, "streams/ingest")
+    table = "retail.retail_sales_streaming"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the previous registration points at an older run's folder
     ingest.run_ingest_once(
-        spark, messages_stream(spark, data_dir), f"{work}/output", f"{work}/checkpoint"
+        spark, messages_stream(spark, data_dir), f"{work}/output", f"{work}/checkpoint", table=table
     )
     return ingest.read_ingested(spark, f"{work}/output")
 
