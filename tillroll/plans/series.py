@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import grid, growth, series
 from tillroll.schemas import CURATED_PARTITION_COLUMNS, CURATED_SERIES_DDL
-from tillroll.session import lake_root
+from tillroll.session import fresh_dir
 from tillroll.sinks import catalog
 from tillroll.sinks.files import land_text, write_parquet_replace, write_partitioned
 from tillroll.sources.tables import read_table
@@ -28,6 +28,8 @@ CURATED_COLUMNS = ["category", "sales", "date", "year", "month"]
 SERIES_DATABASE = "retail"
 CURATED_TABLE = f"{SERIES_DATABASE}.retail_sales"
 VIEW_NAMES = ("retail_sales_monthly", "retail_sales_yoy_growth", "retail_sales_seasonality")
+# Files listed one by one in the job log; the full per-file audit is a table.
+LOGGED_FILES = 100
 
 
 def grid_lines(spark: SparkSession, data_dir: str, ingest_date: str | None = None) -> DataFrame:
@@ -82,6 +84,10 @@ def run_series_job(
     ).first()
     log.info("grid files found: %s, candidate rows: %s, files without usable rows: %s",
              summary["files"], summary["rows"], summary["empty_files"])
+    for row in audit.orderBy("path").limit(LOGGED_FILES).collect():
+        log.info("  %s: %d year lines, %d usable rows", row["path"], row["year_lines"], row["candidate_rows"])
+    if (summary["files"] or 0) > LOGGED_FILES:
+        log.info("  ... %d more files; see %s_file_counts", summary["files"] - LOGGED_FILES, curated_root)
 
     curated = curate(lines, root, allow_partial_year).checkpoint(eager=True)
     if curated.isEmpty():
@@ -107,15 +113,25 @@ def run_series_job(
 
 
 def curated_location(spark: SparkSession, name: str = "curated") -> str:
-    return f"{lake_root(spark)}/series/{name}"
+    """A new folder for one run's output under the session's lake."""
+    return fresh_dir(spark, f"series/{name}")
+
+
+def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str) -> str:
+    """Run the series job into a fresh folder and point ``table`` at it.
+
+    Dropping the external table first only forgets the old registration; the
+    older run's files stay where they are.
+    """
+    location = curated_location(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    run_series_job(spark, lines, location, table)
+    return table
 
 
 def _refresh_curated(spark: SparkSession, data_dir: str) -> str:
-    """Run the whole series job into the session's lake; returns the table name."""
-    location = curated_location(spark)
-    run_series_job(spark, grid_lines(spark, data_dir), location, CURATED_TABLE)
-    spark.catalog.refreshTable(CURATED_TABLE)
-    return CURATED_TABLE
+    """Run the whole series job over every snapshot; returns the table name."""
+    return _run_into_table(spark, grid_lines(spark, data_dir), CURATED_TABLE, "curated")
 
 
 def series_curation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +141,8 @@ def series_curation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_curation_one_snapshot(spark: SparkSession, data_dir: str, ingest_date: str = "2024-06-07") -> DataFrame:
     """Series job reading only the snapshot folder of ``ingest_date``."""
-    location = curated_location(spark, "curated_one_snapshot")
     table = f"{SERIES_DATABASE}.retail_sales_one_snapshot"
-    run_series_job(spark, grid_lines(spark, data_dir, ingest_date), location, table)
-    spark.catalog.refreshTable(table)
+    _run_into_table(spark, grid_lines(spark, data_dir, ingest_date), table, "curated_one_snapshot")
     return spark.table(table).select(*CURATED_COLUMNS)
 
 
@@ -285,10 +299,11 @@ def curated_partition_registration(spark: SparkSession, data_dir: str) -> DataFr
 
 def curated_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table definition discovered from the curated dataset's files."""
-    _refresh_curated(spark, data_dir)
-    return catalog.discover_table(
-        spark, f"{SERIES_DATABASE}.retail_sales_discovered", curated_location(spark), CURATED_PARTITION_COLUMNS
-    )
+    table = _refresh_curated(spark, data_dir)
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Location'").first()["data_type"]
+    discovered = f"{SERIES_DATABASE}.retail_sales_discovered"
+    spark.sql(f"DROP TABLE IF EXISTS {discovered}")
+    return catalog.discover_table(spark, discovered, location, CURATED_PARTITION_COLUMNS)
 
 
 # ---------------------------------------------------------------- landing

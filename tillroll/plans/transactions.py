@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import growth, marts
 from tillroll.operators import transactions as tx
 from tillroll.schemas import MONTHLY_AGGREGATE_SCHEMA
-from tillroll.session import fresh_dir, lake_root
+from tillroll.session import fresh_dir
 from tillroll.sinks.files import write_parquet_replace
 from tillroll.sinks.snapshots import SnapshotStore
 from tillroll.sources.tables import read_table
@@ -50,7 +50,7 @@ def run_monthly_aggregate_job(spark: SparkSession, input_path: str, output_path:
 def transactions_monthly_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, quantity and row count per category and sale month, written as
     unpartitioned Parquet (replacing earlier output) and read back."""
-    out = f"{lake_root(spark)}/transactions/monthly_aggregate"
+    out = fresh_dir(spark, "transactions/monthly_aggregate")
     write_parquet_replace(tx.monthly_aggregate(sales(spark, data_dir)).select(*AGGREGATE_COLUMNS), out)
     return spark.read.parquet(out).select(*AGGREGATE_COLUMNS)
 
@@ -81,7 +81,7 @@ def transactions_months_touched_by_file(spark: SparkSession, data_dir: str) -> D
 def transactions_unplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that cannot be placed in a month or carry no revenue, written as a
     quarantine dataset beside the aggregate and read back."""
-    out = f"{lake_root(spark)}/transactions/quarantine_unplaced"
+    out = fresh_dir(spark, "transactions/quarantine_unplaced")
     write_parquet_replace(tx.unplaced_rows(sales(spark, data_dir)), out)
     return spark.read.parquet(out).select("id", "source_file", "sale_date", "reason")
 
