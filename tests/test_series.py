@@ -222,3 +222,12 @@ def test_landing_writes_lines_in_order(spark, tmp_dir):
     dry = land_snapshots(lines, f"{tmp_dir}/dry", dry_run=True).collect()
     assert {r.status for r in dry} == {"dry_run"}
     assert not os.path.exists(f"{tmp_dir}/dry")
+
+
+def test_seasonal_index_uses_complete_years(spark):
+    rows = [("A", 2022, m, 100.0 + (m == 12) * 1100.0) for m in range(1, 13)] + [("A", 2023, 1, 5000.0)]
+    curated = spark.createDataFrame(rows, "category string, year int, month int, sales double")
+    index = {r.month: (r.seasonal_index, r.years) for r in series.seasonal_index(curated).collect()}
+    mean = (11 * 100.0 + 1200.0) / 12
+    assert index[12] == (pytest.approx(1200.0 / mean), 1)
+    assert index[1] == (pytest.approx(100.0 / mean), 1)

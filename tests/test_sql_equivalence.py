@@ -17,6 +17,7 @@ CASES = [
     (transactions.transactions_incremental_by_file, sql.MONTHLY_CATEGORY_AGGREGATE_SQL),
     (transactions.transactions_yearly_growth, sql.YEARLY_REVENUE_GROWTH_SQL),
     (transactions.transactions_monthly_growth, sql.MONTHLY_REVENUE_GROWTH_SQL),
+    (transactions.transactions_category_spellings, sql.CATEGORY_SPELLINGS_SQL),
     (transactions.revenue_by_category_tile, sql.REVENUE_BY_CATEGORY_SQL),
     (transactions.revenue_over_time_tile, sql.REVENUE_BY_MONTH_SQL),
     (warehouse.fct_sales_by_category, sql.SALES_BY_CATEGORY_FACT_SQL),
@@ -39,6 +40,7 @@ CASES = [
     (series.seasonally_adjusted_sales, sql.SEASONALLY_ADJUSTED_SQL),
     (series.series_gap_report, sql.SERIES_GAPS_SQL),
     (series.series_yearly_totals, sql.SERIES_YEARLY_TOTALS_SQL),
+    (series.series_seasonal_index, sql.SEASONAL_INDEX_SQL),
     (series.monthly_clean_view, sql.MONTHLY_CLEAN_VIEW_SQL),
     (series.yoy_growth_view, sql.YOY_GROWTH_VIEW_SQL),
     (series.seasonality_view, sql.SEASONALITY_VIEW_SQL),

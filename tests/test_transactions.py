@@ -179,3 +179,17 @@ def test_csv_header_with_other_names_fails(spark, tmp_dir):
     _write_csv(f"{tmp_dir}/raw/b.csv", ["id", "product", "category", "qty", "unit_price", "sale_date"], [[1, "a", "b", 1, 1.0, "2024-01-01"]])
     with pytest.raises(Exception):
         read_sale_csv(spark, f"{tmp_dir}/raw").collect()
+
+
+def test_category_spellings(spark):
+    rows = [
+        (1, "a", "Home", 1, 1.0, "2024-01-01", FILE_A),
+        (2, "a", "home", 1, 1.0, "2024-01-01", FILE_A),
+        (3, "a", "Home ", 1, 1.0, "2024-01-01", FILE_A),
+        (4, "a", "Home", 1, 1.0, "2024-01-01", FILE_A),
+        (5, "a", "Books", 1, 1.0, "2024-01-01", FILE_A),
+        (6, "a", None, 1, 1.0, "2024-01-01", FILE_A),
+    ]
+    got = {r.category: (r.canonical, r.rows, r.spellings)
+           for r in tx.category_spellings(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {"Home": ("home", 2, 3), "home": ("home", 1, 3), "Home ": ("home", 1, 3)}

@@ -209,3 +209,22 @@ def monthly_clean(curated: DataFrame) -> DataFrame:
     return curated.filter(
         F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("sales").isNotNull() & (F.col("sales") > 0)
     ).select("year", "month", "category", "sales", "date", (F.col("sales") * F.lit(1e6)).alias("sales_dollars"))
+
+
+def seasonal_index(curated: DataFrame) -> DataFrame:
+    """Per series and calendar month, how far the month runs above or below
+    its year: the average over complete years (all twelve months curated) of
+    ``sales / mean monthly sales of that year``, with the number of years used.
+
+    The yearly means come from one aggregation per (series, year) joined back
+    on that key; both sides are per-month-sized, not per-row.
+    """
+    yearly = curated.groupBy("category", "year").agg(
+        F.count(F.lit(1)).alias("months"), F.avg("sales").alias("year_mean")
+    ).filter((F.col("months") == MONTHS) & (F.col("year_mean") != 0))
+    ratios = curated.join(yearly, ["category", "year"]).select(
+        "category", "month", (F.col("sales") / F.col("year_mean")).alias("ratio")
+    )
+    return ratios.groupBy("category", "month").agg(
+        F.avg("ratio").alias("seasonal_index"), F.count(F.lit(1)).alias("years")
+    )

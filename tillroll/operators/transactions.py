@@ -109,3 +109,28 @@ def unplaced_rows(txns: DataFrame) -> DataFrame:
         "reason", reason
     )
     return keep_where(with_reason, F.col("reason").isNotNull(), ("id", "source_file", "sale_date", "reason"))
+
+
+# Characters ignored when comparing category spellings: white space and the
+# no-break space.
+SPELLING_SPACE_CHARS = " \t\n\r\f\u000b\u00a0"
+
+
+def category_spellings(txns: DataFrame) -> DataFrame:
+    """Category texts that share a canonical form (trimmed of white space and
+    no-break spaces, lower case) with other texts: one row per text with its
+    canonical form, rows, and how many texts share the form. NULL categories
+    are left out."""
+    canonical = F.lower(F.trim(F.col("category"), F.lit(SPELLING_SPACE_CHARS)))
+    texts = (
+        txns.filter(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("canonical", canonical)
+    )
+    variants = texts.groupBy("canonical").agg(F.count(F.lit(1)).alias("spellings"))
+    return (
+        texts.join(variants, "canonical")
+        .filter(F.col("spellings") > 1)
+        .select("canonical", "category", "rows", "spellings")
+    )

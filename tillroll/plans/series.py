@@ -228,6 +228,11 @@ def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.gap_report(curate(grid_lines(spark, data_dir)))
 
 
+def series_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal index per series and calendar month from complete curated years."""
+    return series.seasonal_index(curate(grid_lines(spark, data_dir)))
+
+
 def series_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total curated sales per year and series, with the months summed."""
     return growth.yearly_totals(curate(grid_lines(spark, data_dir)), "sales", total="total_sales")

@@ -86,6 +86,11 @@ def transactions_unplaced_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select("id", "source_file", "sale_date", "reason")
 
 
+def transactions_category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category texts that differ only by case or surrounding spaces."""
+    return tx.category_spellings(sales(spark, data_dir))
+
+
 def revenue_by_category_tile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar chart: revenue per category, highest first."""
     return marts.revenue_by_category_tile(monthly(spark, data_dir))
