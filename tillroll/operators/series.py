@@ -8,7 +8,7 @@ every snapshot is no hotter than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import first_of_month, month_start_text, strip_edges
@@ -72,27 +72,32 @@ def revision_history(cands: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_dates(df: DataFrame):
+    """Sorted array of the distinct snapshot dates in ``df``, as a scalar
+    subquery: evaluated once (a partial distinct per task, then one small
+    merge) and attached to rows without a join. It holds one entry per
+    publication, not per data row."""
+    return df.select(F.array_sort(F.collect_set("ingest_date"))).scalar()
+
+
 def snapshot_diff(cands: DataFrame) -> DataFrame:
     """Figures each snapshot added, revised or removed relative to the previous
     snapshot date, over series present in both.
 
-    The list of snapshot dates is tiny (one per publication), so pairing each
-    date with its predecessor is a window over the distinct dates; the values
-    themselves meet in one equi-join on (date, category, year, month).
+    Each (date, series) finds its predecessor date by position in the sorted
+    array of snapshot dates; the values then meet in equi-joins on
+    (date, category, year, month).
     """
     values = per_snapshot_values(cands)
-    pairs = (
-        values.select("ingest_date")
-        .distinct()
-        .select(
-            F.col("ingest_date").alias("new_date"),
-            F.lag("ingest_date").over(Window.orderBy("ingest_date")).alias("old_date"),
+    dates = snapshot_dates(values)
+    position = F.array_position(dates, F.col("ingest_date")).cast("int")
+    present = values.select("ingest_date", "category").distinct()
+    both = (
+        present.select(
+            F.col("ingest_date").alias("new_date"), "category", F.get(dates, position - 2).alias("old_date")
         )
         .filter(F.col("old_date").isNotNull())
-    )
-    present = values.select("ingest_date", "category").distinct()
-    both = pairs.join(present.withColumnRenamed("ingest_date", "new_date"), "new_date").join(
-        present.withColumnRenamed("ingest_date", "old_date"), ["old_date", "category"]
+        .join(present.withColumnRenamed("ingest_date", "old_date"), ["old_date", "category"])
     )
     new_side = values.select(
         F.col("ingest_date").alias("new_date"), "category", "year", "month", F.col("sales").alias("new_sales")
@@ -117,17 +122,13 @@ def series_coverage(files: DataFrame) -> DataFrame:
     """Per snapshot date and known series: whether the snapshot has a file for
     it and how many.
 
-    The output is by definition every (snapshot date, series) pair. The dates
-    are gathered into one array (one entry per publication, not per data row)
-    that is attached to each known series and exploded; the file counts then
-    join on the full key.
+    The output is by definition every (snapshot date, series) pair: each known
+    series explodes the sorted array of snapshot dates (one entry per
+    publication), and the file counts join on the full key.
     """
     counts = files.groupBy("ingest_date", "category").agg(F.count(F.lit(1)).alias("files"))
-    snapshot_dates = files.agg(F.array_sort(F.collect_set("ingest_date")).alias("dates"))
-    known = files.select("category").distinct()
-    grid = known.crossJoin(F.broadcast(snapshot_dates)).select(
-        "category", F.explode("dates").alias("ingest_date")
-    )
+    dates = snapshot_dates(files)
+    grid = files.select("category").distinct().select("category", F.explode(dates).alias("ingest_date"))
     return grid.join(counts, ["ingest_date", "category"], "left").select(
         "ingest_date",
         "category",
