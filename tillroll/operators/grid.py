@@ -57,17 +57,21 @@ def discover_files(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
-def year_lines(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13) -> DataFrame:
+def year_lines(
+    lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13, with_line_number: bool = True
+) -> DataFrame:
     """Year lines of grid files with their tokens.
 
     A year line has at least ``min_tokens`` whitespace-separated tokens and a
     first token of exactly four digits. Full years need 13 tokens (year plus
-    twelve months); ``min_tokens=2`` also admits unfinished years.
+    twelve months); ``min_tokens=2`` also admits unfinished years. Callers
+    that do not need line numbers leave them out, so the scan skips the column.
     """
     files = with_grid_file(lines, root).withColumn("tokens", whitespace_tokens("value"))
-    return keep_where(
-        files, is_year_line(F.col("tokens"), min_tokens), ("path", "line_number", "ingest_date", "category", "tokens")
-    )
+    columns = ("path", "line_number", "ingest_date", "category", "tokens")
+    if not with_line_number:
+        columns = tuple(c for c in columns if c != "line_number")
+    return keep_where(files, is_year_line(F.col("tokens"), min_tokens), columns)
 
 
 def month_tokens(tokens: Column) -> Column:
@@ -85,15 +89,19 @@ def wide_rows(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
-def unpivot_months(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13) -> DataFrame:
+def unpivot_months(
+    lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13, with_line_number: bool = True
+) -> DataFrame:
     """One row per month cell of each year line, before any value or range filter:
-    ``path, line_number, ingest_date, category, year, month, token, sales``.
+    ``path, line_number, ingest_date, category, year, month, token, sales``
+    (without ``line_number`` when ``with_line_number`` is False).
 
     ``sales`` is NULL when the token is not a plain decimal number.
     """
-    rows = year_lines(lines, root, min_tokens).select(
+    line_columns = ["line_number"] if with_line_number else []
+    rows = year_lines(lines, root, min_tokens, with_line_number).select(
         "path",
-        "line_number",
+        *line_columns,
         "ingest_date",
         "category",
         F.get(F.col("tokens"), 0).try_cast("int").alias("year"),
@@ -101,7 +109,7 @@ def unpivot_months(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int =
     )
     return rows.select(
         "path",
-        "line_number",
+        *line_columns,
         "ingest_date",
         "category",
         "year",
@@ -124,7 +132,7 @@ def is_candidate(year: Column, sales: Column) -> Column:
 
 def candidates(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13) -> DataFrame:
     """Usable monthly figures from every snapshot, nothing deduplicated."""
-    cells = unpivot_months(lines, root, min_tokens)
+    cells = unpivot_months(lines, root, min_tokens, with_line_number=False)
     return keep_where(
         cells, is_candidate(F.col("year"), F.col("sales")), ("path", "ingest_date", "category", "year", "month", "sales")
     )
