@@ -10,12 +10,15 @@ from tillroll.schemas import SALE_CSV_SCHEMA
 
 # Reader options shared by batch and streaming reads of sale CSV files.
 # Values are kept exactly as written (no trimming), a quoted empty field stays
-# an empty string, and the header must name the declared columns.
+# an empty string, and the header must name the declared columns. Records are
+# one line each, so large files split into parallel byte ranges; pass
+# ``multi_line=True`` for exports whose quoted fields hold line breaks (each
+# file is then read by one task).
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
     "mode": "PERMISSIVE",
-    "multiLine": "true",
+    "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "pathGlobFilter": "*.csv",
@@ -39,6 +42,7 @@ def read_sale_csv(
     schema: StructType = SALE_CSV_SCHEMA,
     infer_schema: bool = False,
     root: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read every ``*.csv`` file below ``path`` with a declared schema.
 
@@ -46,7 +50,7 @@ def read_sale_csv(
     of silently reading columns by position. ``infer_schema=True`` samples the
     files instead (an extra pass; avoid it on large inputs).
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower())
     if infer_schema:
         reader = reader.option("inferSchema", "true").option("enforceSchema", "true")
     else:
@@ -60,9 +64,10 @@ def stream_sale_csv(
     schema: StructType = SALE_CSV_SCHEMA,
     max_files_per_trigger: int | None = None,
     root: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read sale CSV files as they arrive below ``path``; each file is read once."""
-    reader = spark.readStream.options(**CSV_OPTIONS).schema(schema)
+    reader = spark.readStream.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return with_source_file(reader.csv(path), root)
