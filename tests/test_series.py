@@ -231,3 +231,16 @@ def test_seasonal_index_uses_complete_years(spark):
     mean = (11 * 100.0 + 1200.0) / 12
     assert index[12] == (pytest.approx(1200.0 / mean), 1)
     assert index[1] == (pytest.approx(100.0 / mean), 1)
+
+
+def test_landed_snapshots_read_back_into_the_same_curation(spark, tmp_dir):
+    from tillroll.sources.grid import read_landed_snapshots
+
+    lines = fixture_lines(spark)
+    land_snapshots(lines, f"{tmp_dir}/land")
+    back = read_landed_snapshots(spark, f"{tmp_dir}/land")
+    original = grid.with_grid_file(lines).select("ingest_date", "category", "line_number", "value")
+    relabelled = grid.with_grid_file(back).select("ingest_date", "category", "line_number", "value")
+    assert sorted(map(tuple, original.collect()), key=str) == sorted(map(tuple, relabelled.collect()), key=str)
+    assert keyed(curate(back)).keys() == keyed(curate(lines)).keys()
+    assert read_landed_snapshots(spark, f"{tmp_dir}/nothing").count() == 0

@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     se.add_argument("--table", default="retail.retail_sales")
     se.add_argument("--ingest-date", default=None)
     se.add_argument("--allow-partial-year", action="store_true")
+    se.add_argument("--landed", action="store_true", help="raw root holds landed ingest_date=/category= folders")
 
     vi = jobs.add_parser("views", help="create or replace the cleaned, YoY and MoM views")
     vi.add_argument("--table", default="retail.retail_sales")
@@ -66,10 +67,17 @@ def main(argv: list[str] | None = None) -> None:
 
         run_monthly_aggregate_job(spark, args.input, args.output)
     elif args.job == "series":
+        from pyspark.sql import functions as F
+
         from tillroll.plans.series import run_series_job
-        from tillroll.sources.grid import read_grid_files
+        from tillroll.sources.grid import read_grid_files, read_landed_snapshots
 
-        lines = read_grid_files(spark, args.raw_root, args.ingest_date)
+        if args.landed:
+            lines = read_landed_snapshots(spark, args.raw_root)
+            if args.ingest_date:
+                lines = lines.filter(F.col("ingest_date") == F.lit(args.ingest_date).cast("date"))
+        else:
+            lines = read_grid_files(spark, args.raw_root, args.ingest_date)
         run_series_job(spark, lines, args.curated, args.table, allow_partial_year=args.allow_partial_year)
     elif args.job == "views":
         from tillroll.plans.series import create_series_views

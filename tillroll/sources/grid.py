@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.schemas import GRID_LINE_SCHEMA
@@ -65,3 +65,59 @@ def read_grid_files(
             F.try_to_date(F.regexp_extract("path", r"ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1), "yyyy-MM-dd"),
         )
     )
+
+
+def read_landed_snapshots(
+    spark: SparkSession,
+    landing_root: str,
+    root_label: str = "raw/mrts",
+    extension: str = "txt",
+) -> DataFrame:
+    """Lines written by the landing job (``ingest_date=D/category=NAME/part-*``),
+    as ``path, line_number, value, ingest_date`` with ``path`` labelled
+    ``<root_label>/ingest_date=D/NAME.<extension>``, so curation reads either
+    raw layout.
+
+    A landed series may span several part files whose names follow line
+    order; line numbers continue across them. Partition values are taken from
+    the folder names as text, so a series named like a number keeps its exact
+    spelling.
+    """
+    try:
+        files = (
+            spark.read.format("text")
+            .option("wholetext", "true")
+            .option("ignoreMissingFiles", "true")
+            .option("recursiveFileLookup", "true")
+            .load(landing_root)
+        )
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], GRID_LINE_SCHEMA)
+        raise
+
+    def folder(key: str):
+        raw = F.regexp_extract(F.col("file"), rf"/{key}=([^/]+)/", 1)
+        return F.url_decode(F.regexp_replace(raw, r"\+", "%2B"))
+
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
+    lines = (
+        files.select(F.col("_metadata.file_path").alias("file"), "value")
+        .filter(F.col("file").rlike(r"/ingest_date=[^/]+/category=[^/]+/[^/]+$"))
+        .select(
+            "file",
+            folder("ingest_date").alias("day"),
+            folder("category").alias("category"),
+            F.posexplode(F.split(text, "\n")).alias("pos", "value"),
+        )
+    )
+    sizes = lines.groupBy("file", "day", "category").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("day", "category").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return lines.join(offsets, "file").select(
+        F.concat(F.lit(root_label.rstrip("/") + "/ingest_date="), "day", F.lit("/"), "category",
+                 F.lit("." + extension)).alias("path"),
+        (F.col("offset") + F.col("pos") + 1).cast("int").alias("line_number"),
+        "value",
+        F.try_to_date("day", "yyyy-MM-dd").alias("ingest_date"),
+    )
