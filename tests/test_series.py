@@ -244,3 +244,14 @@ def test_landed_snapshots_read_back_into_the_same_curation(spark, tmp_dir):
     assert sorted(map(tuple, original.collect()), key=str) == sorted(map(tuple, relabelled.collect()), key=str)
     assert keyed(curate(back)).keys() == keyed(curate(lines)).keys()
     assert read_landed_snapshots(spark, f"{tmp_dir}/nothing").count() == 0
+
+
+def test_candidate_bounds_are_parameters(spark):
+    lines = fixture_lines(spark)
+    wide = grid.Bounds(first_year=1900, last_year=2100, min_sales=0.5, max_sales=1e12)
+    cands = grid.candidates(lines, bounds=wide)
+    # 1991 and the bound values themselves now count, and so do the seasonal factors.
+    assert cands.filter(F.col("year") == 1991).count() == 12
+    assert cands.filter(F.col("sales") == 10000000.0).count() == 1
+    assert cands.filter(F.col("sales") < 2).count() == 12
+    assert curate(lines, bounds=wide).filter(F.col("year") == 1991).count() == 12

@@ -10,6 +10,7 @@ aggregations shuffle.
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +22,24 @@ from tillroll.operators.common import keep_where
 # Folder of the published snapshots inside the raw area.
 DEFAULT_ROOT = "raw/mrts"
 
-# Months on a year line and the bounds that tell monthly sales (millions of
-# dollars) from seasonal factors and typos.
+# Months on a year line.
 MONTHS = 12
-FIRST_YEAR, LAST_YEAR = 1992, 2030
-MIN_SALES_EXCLUSIVE, MAX_SALES_EXCLUSIVE = 1000.0, 10_000_000.0
+
+
+@dataclass(frozen=True)
+class Bounds:
+    """What counts as a usable monthly figure: a year within ``first_year`` to
+    ``last_year`` (inclusive) and sales (millions of dollars) strictly between
+    ``min_sales`` and ``max_sales``. The sales bounds are what tell monthly
+    figures from seasonal factors near 1.0."""
+
+    first_year: int = 1992
+    last_year: int = 2030
+    min_sales: float = 1000.0
+    max_sales: float = 10_000_000.0
+
+
+DEFAULT_BOUNDS = Bounds()
 
 
 def grid_file_pattern(root: str = DEFAULT_ROOT) -> str:
@@ -119,39 +133,44 @@ def unpivot_months(
     )
 
 
-def is_candidate(year: Column, sales: Column) -> Column:
+def is_candidate(year: Column, sales: Column, bounds: Bounds = DEFAULT_BOUNDS) -> Column:
     """A usable monthly figure: a number, a year in range and sales strictly
-    inside the bounds (which drops seasonal factors near 1.0)."""
+    inside the bounds."""
     return (
         sales.isNotNull()
-        & year.between(FIRST_YEAR, LAST_YEAR)
-        & (sales > MIN_SALES_EXCLUSIVE)
-        & (sales < MAX_SALES_EXCLUSIVE)
+        & year.between(bounds.first_year, bounds.last_year)
+        & (sales > bounds.min_sales)
+        & (sales < bounds.max_sales)
     )
 
 
-def candidates(lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13) -> DataFrame:
+def candidates(
+    lines: DataFrame, root: str = DEFAULT_ROOT, min_tokens: int = 13, bounds: Bounds = DEFAULT_BOUNDS
+) -> DataFrame:
     """Usable monthly figures from every snapshot, nothing deduplicated."""
     cells = unpivot_months(lines, root, min_tokens, with_line_number=False)
     return keep_where(
-        cells, is_candidate(F.col("year"), F.col("sales")), ("path", "ingest_date", "category", "year", "month", "sales")
+        cells,
+        is_candidate(F.col("year"), F.col("sales"), bounds),
+        ("path", "ingest_date", "category", "year", "month", "sales"),
     )
 
 
-def cell_rejects(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def cell_rejects(lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Month cells of year lines that are not candidates, with the reason."""
     cells = unpivot_months(lines, root)
+    sales = F.col("sales")
     reason = (
-        F.when(F.col("sales").isNull(), "not_a_number")
-        .when(~F.col("year").between(FIRST_YEAR, LAST_YEAR), "year_out_of_range")
-        .when(~((F.col("sales") > MIN_SALES_EXCLUSIVE) & (F.col("sales") < MAX_SALES_EXCLUSIVE)), "sales_out_of_range")
+        F.when(sales.isNull(), "not_a_number")
+        .when(~F.col("year").between(bounds.first_year, bounds.last_year), "year_out_of_range")
+        .when(~((sales > bounds.min_sales) & (sales < bounds.max_sales)), "sales_out_of_range")
     )
     return keep_where(
         cells.withColumn("reason", reason), F.col("reason").isNotNull(), ("path", "line_number", "month", "token", "reason")
     )
 
 
-def file_counts(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+def file_counts(lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Per grid file: year lines and candidate monthly rows (before deduplication).
 
     Candidates are counted per line with an array filter, so this is a single
@@ -161,7 +180,7 @@ def file_counts(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     year_line = is_year_line(F.col("tokens"))
     year = F.get(F.col("tokens"), 0).try_cast("int")
     per_line = F.size(
-        F.filter(month_tokens(F.col("tokens")), lambda t: is_candidate(year, decimal_or_null(t)))
+        F.filter(month_tokens(F.col("tokens")), lambda t: is_candidate(year, decimal_or_null(t), bounds))
     )
     return files.groupBy("path").agg(
         F.first("ingest_date").alias("ingest_date"),

@@ -41,10 +41,15 @@ def grid_lines(spark: SparkSession, data_dir: str, ingest_date: str | None = Non
     return lines
 
 
-def curate(lines: DataFrame, root: str = grid.DEFAULT_ROOT, allow_partial_year: bool = False) -> DataFrame:
+def curate(
+    lines: DataFrame,
+    root: str = grid.DEFAULT_ROOT,
+    allow_partial_year: bool = False,
+    bounds: grid.Bounds = grid.DEFAULT_BOUNDS,
+) -> DataFrame:
     """Curated rows (lazy): newest revision of every monthly figure."""
     min_tokens = 2 if allow_partial_year else 13
-    return series.curated_rows(series.latest_revision(grid.candidates(lines, root, min_tokens)))
+    return series.curated_rows(series.latest_revision(grid.candidates(lines, root, min_tokens, bounds)))
 
 
 # ---------------------------------------------------------------- the job
@@ -64,6 +69,7 @@ def run_series_job(
     table: str | None = CURATED_TABLE,
     root: str = grid.DEFAULT_ROOT,
     allow_partial_year: bool = False,
+    bounds: grid.Bounds = grid.DEFAULT_BOUNDS,
 ) -> SeriesRun:
     """Curate every grid file in ``lines`` into the partitioned table at
     ``curated_root``.
@@ -75,7 +81,7 @@ def run_series_job(
       year and month, the database and external table are created if absent
       and partitions are registered; a catalog failure only warns.
     """
-    counts = grid.file_counts(lines, root)
+    counts = grid.file_counts(lines, root, bounds)
     write_parquet_replace(counts, f"{curated_root}_file_counts")
     audit = spark.read.parquet(f"{curated_root}_file_counts")
     summary = audit.agg(
@@ -89,7 +95,7 @@ def run_series_job(
     if (summary["files"] or 0) > LOGGED_FILES:
         log.info("  ... %d more files; see %s_file_counts", summary["files"] - LOGGED_FILES, curated_root)
 
-    curated = curate(lines, root, allow_partial_year).checkpoint(eager=True)
+    curated = curate(lines, root, allow_partial_year, bounds).checkpoint(eager=True)
     if curated.isEmpty():
         log.warning("no usable grid rows; %s left untouched", curated_root)
         return SeriesRun(int(summary["files"] or 0), 0, None)
