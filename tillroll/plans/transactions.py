@@ -129,8 +129,17 @@ INCREMENTAL_PARTS = {
 }
 
 
+def sale_files(txns: DataFrame) -> DataFrame:
+    """The sale files present, with their upload day (one row per file)."""
+    return txns.select("source_file").distinct().withColumn("upload_date", tx.upload_date())
+
+
 def run_incremental_batch(
-    spark: SparkSession, txns: DataFrame, state_root: str, max_files: int | None = None
+    spark: SparkSession,
+    txns: DataFrame,
+    state_root: str,
+    max_files: int | None = None,
+    files: DataFrame | None = None,
 ) -> int:
     """Process sale files not processed yet and merge their totals into the
     running monthly aggregate kept under ``state_root``.
@@ -141,11 +150,15 @@ def run_incremental_batch(
     list are committed together as one version, so a run that fails can simply
     be rerun, and a run with no new files commits nothing. Returns the number
     of files processed.
+
+    ``files`` is the listing of arrived files (``source_file, upload_date``);
+    by default it is derived from ``txns``.
     """
     store = SnapshotStore(spark, state_root, INCREMENTAL_PARTS)
     version = store.latest_version()
     done = store.read("files", version) if version is not None else None
-    files = txns.select("source_file").distinct().withColumn("upload_date", tx.upload_date())
+    if files is None:
+        files = sale_files(txns)
     pending = files.join(done, "source_file", "left_anti") if done is not None else files
     pending = pending.orderBy(F.col("upload_date").asc_nulls_last(), "source_file")
     if max_files:
@@ -155,10 +168,14 @@ def run_incremental_batch(
     if count == 0:
         log.info("no new sale files; aggregate left unchanged")
         return 0
-    keys = batch_files.select("source_file")
     if max_files:
-        keys = F.broadcast(keys)  # at most max_files rows
-    batch = tx.monthly_aggregate(txns.join(keys, "source_file", "left_semi"))
+        # At most max_files names: a literal IN filter that reaches the scan, so
+        # row groups of other files are skipped by their statistics.
+        names = [r["source_file"] for r in batch_files.select("source_file").collect()]
+        batch_rows = txns.filter(F.col("source_file").isin(names))
+    else:
+        batch_rows = txns.join(batch_files.select("source_file"), "source_file", "left_semi")
+    batch = tx.monthly_aggregate(batch_rows)
     previous = store.read("aggregate", version) if version is not None else None
     merged = tx.merge_monthly_aggregates(previous, batch) if previous is not None else batch
     all_files = done.unionByName(batch_files) if done is not None else batch_files
@@ -176,8 +193,8 @@ def transactions_incremental_by_file(spark: SparkSession, data_dir: str, runs: i
     once more with nothing new; the final aggregate equals the full job's."""
     txns = sales(spark, data_dir)
     state_root = fresh_dir(spark, "transactions/incremental")
-    total_files = txns.select("source_file").distinct().count()
-    per_run = max(1, math.ceil(total_files / runs))
-    while run_incremental_batch(spark, txns, state_root, per_run):
+    files = sale_files(txns).checkpoint(eager=True)
+    per_run = max(1, math.ceil(files.count() / runs))
+    while run_incremental_batch(spark, txns, state_root, per_run, files):
         pass
     return read_incremental_aggregate(spark, state_root).select(*AGGREGATE_COLUMNS)
