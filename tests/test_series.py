@@ -255,3 +255,24 @@ def test_candidate_bounds_are_parameters(spark):
     assert cands.filter(F.col("sales") == 10000000.0).count() == 1
     assert cands.filter(F.col("sales") < 2).count() == 12
     assert curate(lines, bounds=wide).filter(F.col("year") == 1991).count() == 12
+
+
+def test_line_numbers_survive_file_splits(spark, tmp_dir):
+    from tillroll.sources.grid import read_grid_files
+
+    # A long grid file made up for the test, with CR line endings on some lines.
+    lines = [f"{1900 + i}  " + "  ".join(str(1000 + i * 12 + m) for m in range(12)) + ("\r" if i % 3 == 0 else "")
+             for i in range(400)]
+    folder = os.path.join(tmp_dir, "raw/mrts/ingest_date=2024-03-01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "long_series.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        read = read_grid_files(spark, f"{tmp_dir}/raw/mrts")
+        assert read.rdd.getNumPartitions() > 1
+        got = {r.line_number: r.value for r in read.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == {i + 1: v for i, v in enumerate(lines)}
