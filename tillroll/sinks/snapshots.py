@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version long, part string, folder string"
 
@@ -25,9 +26,10 @@ LOG_SCHEMA = "version long, part string, folder string"
 class SnapshotStore:
     """Versions of named parts under ``root``, committed through a log.
 
-    One writer at a time: the commit log is read once and remembered until
+    One writer at a time: what is read from the commit log is remembered until
     this instance commits or :meth:`refresh` is called (streams call it at
-    the start of every micro-batch).
+    the start of every micro-batch). Reads fetch the latest version number and
+    that version's rows only.
     """
 
     def __init__(self, spark: SparkSession, root: str, parts: dict[str, str]):
@@ -35,36 +37,39 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = dict(parts)
-        self._entries: list[tuple[int, str, str]] | None = None
+        self.refresh()
 
     @property
     def log_path(self) -> str:
         return f"{self.root}/_commits"
 
     def refresh(self) -> None:
-        """Forget the remembered commit log."""
-        self._entries = None
-
-    def _log(self) -> list[tuple[int, str, str]]:
-        """(version, part, folder) of every commit; the log holds one small row
-        per part and version, so it is read whole."""
-        if self._entries is None:
-            try:
-                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-                self._entries = [(r["version"], r["part"], r["folder"]) for r in rows]
-            except AnalysisException as err:
-                if "PATH_NOT_FOUND" not in str(err):
-                    raise
-                self._entries = []
-        return self._entries
+        """Forget what was read from the commit log."""
+        self._latest: int | None | bool = False
+        self._by_version: dict[int, dict[str, str]] = {}
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
 
     def latest_version(self) -> int | None:
         """Highest committed version, or None before the first commit."""
-        versions = [v for v, _, _ in self._log()]
-        return max(versions) if versions else None
+        if self._latest is False:
+            log = self._log()
+            self._latest = None if log is None else log.agg(F.max("version")).first()[0]
+        return self._latest
 
     def _folders(self, version: int) -> dict[str, str]:
-        return {part: folder for v, part, folder in self._log() if v == version}
+        """Part folders of one version (a row per part, never the whole log)."""
+        if version not in self._by_version:
+            log = self._log()
+            rows = [] if log is None else log.filter(F.col("version") == version).select("part", "folder").collect()
+            self._by_version[version] = {r["part"]: r["folder"] for r in rows}
+        return self._by_version[version]
 
     def has_version(self, version: int) -> bool:
         """Whether ``version`` is committed."""
