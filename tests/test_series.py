@@ -276,3 +276,11 @@ def test_line_numbers_survive_file_splits(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == {i + 1: v for i, v in enumerate(lines)}
+
+
+def test_partition_folders_use_plain_integers(spark, tmp_dir):
+    out = f"{tmp_dir}/curated"
+    run_series_job(spark, fixture_lines(spark), out, table=None)
+    assert os.path.isdir(os.path.join(out, "year=2022", "month=1"))
+    assert not os.path.exists(os.path.join(out, "year=2022", "month=01"))
+    assert os.path.isdir(f"{out}_file_counts")
