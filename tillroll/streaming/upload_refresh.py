@@ -37,6 +37,40 @@ def _announced(spark: SparkSession, ledger: str, up_to_batch: int) -> DataFrame:
     return done.filter(F.col("batch") <= up_to_batch).select("path").distinct()
 
 
+def _refresh(
+    spark: SparkSession,
+    announced: DataFrame,
+    batch_id: int,
+    lines: DataFrame,
+    curated_root: str,
+    ledger: str,
+    root: str,
+) -> None:
+    """Record this batch's announced paths, then rewrite the years their new
+    files contain from every file announced so far."""
+    (
+        announced.select("path").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(ledger)
+    )
+    before = _announced(spark, ledger, batch_id - 1)
+    new_files = _announced(spark, ledger, batch_id).join(before, "path", "left_anti")
+    new_lines = lines.join(new_files, "path", "left_semi")
+    # Candidate years lie within the accepted year range, so this list is
+    # bounded by the range's size however much data arrives.
+    years = [r["year"] for r in grid.candidates(new_lines, root).select("year").distinct().collect()]
+    if not years:
+        log.info("batch %d: no new usable grid rows", batch_id)
+        return
+    all_lines = lines.join(_announced(spark, ledger, batch_id), "path", "left_semi")
+    cands = grid.candidates(all_lines, root).filter(F.col("year").isin(years))
+    curated = series.curated_rows(series.latest_revision(cands))
+    write_partitioned(curated, curated_root, ("year", "month"), replace_only_written_partitions=True)
+    log.info("batch %d: refreshed years %s", batch_id, sorted(years))
+
+
 def start_upload_refresh(
     spark: SparkSession,
     events: DataFrame,
@@ -53,27 +87,47 @@ def start_upload_refresh(
     pattern = grid.grid_file_pattern(root)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        announced = announced_grid_files(batch, pattern).withColumn("batch", F.lit(batch_id).cast("long"))
-        (
-            announced.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(ledger)
-        )
-        before = _announced(spark, ledger, batch_id - 1)
-        new_files = _announced(spark, ledger, batch_id).join(before, "path", "left_anti")
-        new_lines = lines.join(new_files, "path", "left_semi")
-        # Candidate years lie within the accepted year range, so this list is
-        # bounded by the range's size however much data arrives.
-        years = [r["year"] for r in grid.candidates(new_lines, root).select("year").distinct().collect()]
-        if not years:
-            log.info("batch %d: no new usable grid rows", batch_id)
-            return
-        all_lines = lines.join(_announced(spark, ledger, batch_id), "path", "left_semi")
-        cands = grid.candidates(all_lines, root).filter(F.col("year").isin(years))
-        curated = series.curated_rows(series.latest_revision(cands))
-        write_partitioned(curated, curated_root, ("year", "month"), replace_only_written_partitions=True)
-        log.info("batch %d: refreshed years %s", batch_id, sorted(years))
+        _refresh(spark, announced_grid_files(batch, pattern), batch_id, lines, curated_root, ledger, root)
 
     writer = events.writeStream.foreachBatch(refresh)
     return start(writer, query_name("upload_refresh", checkpoint), checkpoint, available_now, spark=spark)
+
+
+def start_raw_file_refresh(
+    spark: SparkSession,
+    raw_root: str,
+    curated_root: str,
+    state_root: str,
+    checkpoint: str,
+    root_label: str = grid.DEFAULT_ROOT,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """The same refresh driven by the raw folder itself: a file stream over the
+    snapshot folders notices each new ``.csv``/``.txt`` file once (the
+    checkpoint remembers files already seen), and its lines are read with
+    :func:`tillroll.sources.grid.read_grid_files`."""
+    from tillroll.sources.grid import read_grid_files
+
+    ledger = f"{state_root}/announced"
+    # Only the paths of new files are needed here; the content column of the
+    # binary file source is not read when it is not selected.
+    arrivals = (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", "*.{csv,txt}")
+        .option("recursiveFileLookup", "true")
+        .load(raw_root)
+        .select(F.col("path").alias("file"))
+    )
+    pattern = r"/(ingest_date=[0-9]{4}-[0-9]{2}-[0-9]{2}/[^/]+\.(csv|txt))$"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        announced = (
+            batch.filter(F.col("file").rlike(pattern))
+            .select(F.concat(F.lit(root_label.rstrip("/") + "/"), F.regexp_extract("file", pattern, 1)).alias("path"))
+        )
+        lines = read_grid_files(spark, raw_root, root_label=root_label)
+        _refresh(spark, announced, batch_id, lines, curated_root, ledger, root_label)
+
+    writer = arrivals.writeStream.foreachBatch(refresh)
+    return start(writer, query_name("raw_file_refresh", checkpoint), checkpoint, available_now, spark=spark)
