@@ -56,6 +56,7 @@ CASES = [
     (streams.stream_latest_upsert, sql.LATEST_REPORTS_SQL),
     (streams.stream_monthly_totals, sql.MESSAGE_MONTH_TOTALS_SQL),
     (streams.stream_subscribe_latest, sql.SUBSCRIPTION_START_SQL),
+    (streams.stream_duplicate_payloads, sql.REPEATED_PAYLOADS_SQL),
 ]
 
 # Reports whose row order is part of the result.

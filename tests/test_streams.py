@@ -116,3 +116,12 @@ def test_latest_object_state(spark):
     assert (state["raw/x.csv"].exists, state["raw/x.csv"].events, state["raw/x.csv"].object_size) == (False, 2, None)
     assert (state["raw/y.csv"].last_event_name, state["raw/y.csv"].object_size) == (
         "ObjectCreated:CompleteMultipartUpload", 7)
+
+
+def test_repeated_payloads_point_at_the_first_copy(spark):
+    from tillroll.operators.messages import repeated_payloads
+
+    payloads = [PAYLOADS[0], PAYLOADS[1], PAYLOADS[0], None, None, PAYLOADS[0], PAYLOADS[3]]
+    got = {(r.partition, r.offset): (r.first_partition, r.first_offset, r.copies)
+           for r in repeated_payloads(messages(spark, payloads)).collect()}
+    assert got == {(0, 2): (0, 0, 3), (0, 5): (0, 0, 3)}

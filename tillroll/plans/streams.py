@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.messages import decode
+from tillroll.operators.messages import decode, repeated_payloads
 from tillroll.operators.objects import latest_object_state
 from tillroll.plans.series import CURATED_COLUMNS, curate, grid_lines
 from tillroll.schemas import MESSAGE_SCHEMA, OBJECT_EVENT_SCHEMA
@@ -104,6 +104,11 @@ def stream_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages repeating an earlier message's payload, for producer audits."""
+    return repeated_payloads(read_table(spark, data_dir, MESSAGES_TABLE))
+
+
 def object_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each raw object from the notification log."""
     return latest_object_state(read_table(spark, data_dir, EVENTS_TABLE))
