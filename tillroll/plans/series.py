@@ -57,6 +57,8 @@ def curate(
 
 @dataclass
 class SeriesRun:
+    """What a series job run did: files found, rows written, table registered."""
+
     files_found: int
     rows_written: int
     table: str | None

@@ -27,6 +27,7 @@ TOPIC = "retail-monthly-sales"
 
 
 def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages read as a file stream."""
     return stream_table(spark, data_dir, MESSAGES_TABLE, MESSAGE_SCHEMA)
 
 

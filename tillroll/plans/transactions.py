@@ -32,6 +32,7 @@ AGGREGATE_COLUMNS = [f.name for f in MONTHLY_AGGREGATE_SCHEMA.fields]
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sale rows."""
     return read_table(spark, data_dir, SALES_TABLE)
 
 
@@ -185,6 +186,7 @@ def run_incremental_batch(
 
 
 def read_incremental_aggregate(spark: SparkSession, state_root: str) -> DataFrame:
+    """The running monthly aggregate of the latest committed incremental run."""
     return SnapshotStore(spark, state_root, INCREMENTAL_PARTS).read("aggregate")
 
 

@@ -12,6 +12,7 @@ log = logging.getLogger("tillroll.sinks.catalog")
 
 
 def quote(name: str) -> str:
+    """Back-quote each part of a (possibly qualified) table name."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 

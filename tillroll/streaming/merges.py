@@ -27,10 +27,12 @@ TOTALS_PARTS = {"totals": "year int, month int, messages bigint, total_sales dou
 
 
 def latest_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The keyed latest-value table under ``root``."""
     return SnapshotStore(spark, root, LATEST_PARTS)
 
 
 def totals_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The running monthly totals table under ``root``."""
     return SnapshotStore(spark, root, TOTALS_PARTS)
 
 
@@ -59,6 +61,7 @@ def start_latest_upsert(
 
 
 def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """Latest reported sales per (year, month, category)."""
     return latest_store(spark, table_root).read("table").select(
         "year", "month", "category", "sales", "date", "reported_at"
     )
@@ -92,4 +95,5 @@ def start_monthly_totals(
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
+    """Message count and sales total per (year, month)."""
     return totals_store(spark, table_root).read("totals")

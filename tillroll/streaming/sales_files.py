@@ -31,6 +31,8 @@ def start_sales_aggregate(
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
+    """Keep the monthly category aggregate of sale CSV files arriving below
+    ``landing`` current in a snapshot table under ``table_root``."""
     store = SnapshotStore(spark, table_root, AGGREGATE_PARTS)
     rows = stream_sale_csv(spark, landing, max_files_per_trigger=max_files_per_trigger)
 
@@ -43,4 +45,5 @@ def start_sales_aggregate(
 
 
 def read_sales_aggregate(spark: SparkSession, table_root: str) -> DataFrame:
+    """The latest committed monthly aggregate of the sale-file stream."""
     return SnapshotStore(spark, table_root, AGGREGATE_PARTS).read("aggregate")
