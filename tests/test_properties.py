@@ -76,3 +76,13 @@ def test_repeated_raw_lines_do_not_change_curation(spark, data_root):
     once = sorted(map(tuple, curate(lines).collect()), key=str)
     twice = sorted(map(tuple, curate(lines.unionByName(lines)).collect()), key=str)
     assert once == twice and len(once) > 0
+
+
+def test_batch_and_stream_decoding_agree(spark, data_root):
+    from tillroll.operators.messages import kept_records
+    from tillroll.plans import streams
+
+    data_dir = f"{data_root}/odd"
+    batch = kept_records(spark.read.parquet(f"{data_dir}/stream_messages.parquet"))
+    streamed = streams.stream_ingest(spark, data_dir)
+    assert sorted(map(tuple, batch.collect()), key=str) == sorted(map(tuple, streamed.collect()), key=str)
