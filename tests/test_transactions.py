@@ -193,3 +193,13 @@ def test_category_spellings(spark):
     got = {r.category: (r.canonical, r.rows, r.spellings)
            for r in tx.category_spellings(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {"Home": ("home", 2, 3), "home": ("home", 1, 3), "Home ": ("home", 1, 3)}
+
+
+def test_csv_schema_inference_option(spark, tmp_dir):
+    header = ["id", "product", "category", "quantity", "unit_price", "sale_date"]
+    _write_csv(f"{tmp_dir}/raw/b.csv", header, [list(r) for r in SAMPLE])
+    inferred = read_sale_csv(spark, f"{tmp_dir}/raw", infer_schema=True)
+    types = dict(inferred.dtypes)
+    assert types["quantity"] == "int" and types["unit_price"] == "double"
+    agg = by_key(tx.monthly_aggregate(inferred), "category", "year", "month")
+    assert agg[("Home", 2024, 1)].transaction_count == 3
