@@ -60,9 +60,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     When the setting is absent and Spark runs in local mode, a fresh folder is
     made and set; on a cluster an absent setting is an error, because a local
-    folder would not be visible to other executors.
+    folder would not be visible to other executors. Sessions without a
+    SparkContext (Spark Connect) read the setting from the session.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage") from None
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
