@@ -203,3 +203,13 @@ def test_csv_schema_inference_option(spark, tmp_dir):
     assert types["quantity"] == "int" and types["unit_price"] == "double"
     agg = by_key(tx.monthly_aggregate(inferred), "category", "year", "month")
     assert agg[("Home", 2024, 1)].transaction_count == 3
+
+
+def test_incremental_run_without_a_cap_takes_every_file(spark, tmp_dir):
+    extra = [(11, "late", "Home", 2, 10.0, "2024-01-02", FILE_B)]
+    df = sample(spark, extra)
+    state = f"{tmp_dir}/state"
+    assert run_incremental_batch(spark, df, state) == 2
+    assert run_incremental_batch(spark, df, state) == 0
+    got = by_key(read_incremental_aggregate(spark, state), "category", "year", "month")
+    assert got[("Home", 2024, 1)].transaction_count == 4
