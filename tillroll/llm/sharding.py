@@ -63,7 +63,9 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], key_col: str = "doc
     """``docs`` with the columns ``shard`` and ``slot``, which replace columns
     of those names. Only the key and the weights decide the shard, so repeated
     rows stay together; an empty table stays empty."""
-    return with_slots(docs.drop("slot").withColumn("shard", rendezvous_shard(F.col(key_col), weights)), key_col)
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    sharded = docs.select(*kept, rendezvous_shard(F.col(key_col), weights).alias("shard"))
+    return with_slots(sharded, key_col).select(*kept, "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
