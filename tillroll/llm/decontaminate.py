@@ -8,32 +8,32 @@ words around it are compared with the window's own.
 
 from __future__ import annotations
 
-import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.common import staged
 
-# Runs of ASCII letters and digits and of all characters beyond ASCII.
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# Lower-cases A-Z and blanks what is no part of a word: all of ASCII but letters
+# and digits.
+WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 FILTER_BITS = 23
 
 
 def words_of(text: str | None) -> list[bytes]:
-    return WORD.findall((text or "").encode("utf-8", "surrogatepass").lower())
+    return (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES).split()
 
 
 def shingle_keys(words: list[bytes]) -> np.ndarray:
     """Hashes of each two neighbouring words, then of each single word. Single
     words stand for windows of one word only."""
-    single = np.array([xxhash.xxh64_intdigest(w) for w in words], np.uint64)
-    pairs = (single[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (single[1:] + (single[1:] >> np.uint64(29)))
+    single = np.fromiter(map(zlib.crc32, words), np.uint64, len(words)) * np.uint64(0x9E3779B97F4A7C15)
+    pairs = (single[:-1] + (single[1:] >> np.uint64(17))) * np.uint64(0xC2B2AE3D27D4EB4F)
     return np.concatenate([pairs, ~single]).view(np.int64)
 
 
