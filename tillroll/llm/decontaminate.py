@@ -66,15 +66,16 @@ def _windows(window: int):
         for batch in batches:
             for item, text in zip(batch["item"], batch["text"], strict=True):
                 words = words_of(text)
+                if not words:
+                    continue
                 size = min(window, len(words))
-                keys = shingle_keys(words) if words else []
-                starts = range(len(words) - size + 1 if words else 0)
-                inner = max(1, size - 1)
+                keys = shingle_keys(words)
+                starts = range(len(words) - size + 1)
                 yield pd.DataFrame({
                     "item": item,
                     "window": [b" ".join(words[i : i + size]).decode("utf-8", "replace") for i in starts],
                     "length": size,
-                    "keys": [keys[i : i + inner] if size > 1 else keys[-1:] for i in starts],
+                    "keys": [keys[i : i + size - 1] if size > 1 else keys[-1:] for i in starts],
                 })
 
     return rows
@@ -197,5 +198,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``docs`` without the documents that hold any benchmark window. Columns
     stay as they are; documents without text stay."""
     hits = benchmark_hits(docs, benchmark, id_col, text_col, **settings).where("n_hit > 0")
-    leaked = hits.select(F.col("text_key").alias("_text_key")).distinct()
-    return docs.join(leaked, F.xxhash64(text_col) == F.col("_text_key"), "left_anti")
+    leaked = hits.select("text_key").distinct()
+    return docs.join(leaked, F.xxhash64(docs[text_col]) == leaked["text_key"], "left_anti")

@@ -179,10 +179,8 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     votes = hosted.mapInPandas(_votes, "host string, path string").groupBy("host", "path").count()
-    agreed = votes.groupBy(F.col("host").alias("_host")).agg(F.max(F.struct("count", "path"))["path"].alias("_path"))
+    agreed = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
     agreed = staged(agreed, "layouts")
-    return (
-        pages.join(agreed, host_of(F.col(url_col)) == F.col("_host"), "left")
-        .withColumn("text", _main_text(F.col(html_col), F.col("_path")))
-        .drop("_host", "_path")
-    )
+    kept = [pages[c] for c in pages.columns if c != "text"]
+    text = _main_text(pages[html_col], agreed["path"]).alias("text")
+    return pages.join(agreed, host_of(pages[url_col]) == agreed["host"], "left").select(*kept, text)

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import staged
+from tillroll.llm.common import staged, unused
 
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
@@ -151,8 +151,9 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str =
     """``docs`` with ``lang_pred`` and ``lang_score`` (0 to 1), which replace
     columns of those names. Texts that are null or have no letters, and all
     texts if there is no model, are ``und`` with a score of 0."""
-    told = docs.withColumn("_language", _language(docs, model, text_col))
-    return told.withColumns({"lang_pred": F.col("_language.lang"), "lang_score": F.col("_language.score")}).drop("_language")
+    both = unused(docs, "language")
+    told = docs.withColumn(both, _language(docs, model, text_col))
+    return told.withColumns({"lang_pred": F.col(both)["lang"], "lang_score": F.col(both)["score"]}).drop(both)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:

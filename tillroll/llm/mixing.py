@@ -157,7 +157,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mix itself: each row of ``docs`` as many times as ``plan_copies``
     says, columns as they are. Rows without copies are gone."""
     plan = plan_copies(docs, id_col, text_col, source_col, **settings).where("copies > 0")
-    plan = plan.select(F.col("id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies"))
-    same = docs[id_col].eqNullSafe(plan["_id"]) & docs[source_col].eqNullSafe(plan["_source"])
-    mixed = docs.join(plan, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return mixed.select(*docs.columns)
+    same = docs[id_col].eqNullSafe(plan["id"]) & docs[source_col].eqNullSafe(plan["source"])
+    row = F.struct(*[docs[c] for c in docs.columns])
+    return docs.join(plan, same).select(F.explode(F.array_repeat(row, plan["copies"])).alias("row")).select("row.*")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.common import unused
+
 DRAW_BITS = 52
 
 
@@ -37,7 +39,7 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
 
 
 def with_slots(records: DataFrame, key_col: str, blocks: int = 256) -> DataFrame:
-    """``records`` with a column ``slot``: their place in their ``shard``, from
+    """``records`` (without a ``slot``) with a column ``slot``: their place in their ``shard``, from
     0 without gaps.
 
     Places follow the hash of the key. The hashes are cut into ``blocks``
@@ -46,17 +48,14 @@ def with_slots(records: DataFrame, key_col: str, blocks: int = 256) -> DataFrame
     """
     order = F.xxhash64(F.col(key_col), F.lit("slot"))
     block = F.floor((order / 2.0**64 + 0.5) * blocks)
-    sizes = records.select("shard", block.alias("_block")).groupBy("shard", "_block").count()
-    ahead = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("shard", "_block", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy("shard", "_block").orderBy("_order", key_col)
-    return (
-        records.withColumns({"_order": order, "_block": block})
-        .withColumn("_place", F.row_number().over(inside) - 1)
-        .join(starts, ["shard", "_block"])
-        .withColumn("slot", F.col("_start") + F.col("_place"))
-        .drop("_order", "_block", "_place", "_start")
-    )
+    sizes = records.select("shard", block.alias("block")).groupBy("shard", "block").count()
+    ahead = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(F.col("shard").alias("of"), "block", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("start"))
+    at, place = unused(records, "block"), unused(records, "place")
+    inside = Window.partitionBy("shard", at).orderBy(order, key_col)
+    placed = records.withColumn(at, block).withColumn(place, F.row_number().over(inside) - 1)
+    same = (placed["shard"] == starts["of"]) & (placed[at] == starts["block"])
+    return placed.join(starts, same).select(*[placed[c] for c in records.columns], (starts["start"] + placed[place]).alias("slot"))
 
 
 def assign_shards(docs: DataFrame, weights: Sequence[float], key_col: str = "doc_id") -> DataFrame:
