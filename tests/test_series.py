@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import grid, growth, series
-from tillroll.plans.series import create_series_views, curate, land_snapshots, run_series_job
+from tillroll.plans.series import create_series_views, curate, land_snapshots, run_series_job, series_curation_one_snapshot
 from tillroll.sinks import catalog
 from tillroll.sources.grid import read_grid_files
 
@@ -190,6 +190,15 @@ def test_series_job_from_files_and_catalog(spark, tmp_dir):
     assert catalog.partition_rows(spark, "series_test.retail_sales").count() == 21
     counts = create_series_views(spark, "series_test.retail_sales").collect()
     assert {r.view_name: r.rows for r in counts}["retail_sales_monthly"] == 33
+    other = spark.newSession()
+    curated = spark.table("series_test.retail_sales")
+    for name, want in {
+        "monthly": series.monthly_clean(curated),
+        "yoy_growth": growth.year_over_year(curated, "sales"),
+        "seasonality": growth.month_over_month(curated, "sales"),
+    }.items():
+        got = other.table(f"series_test.retail_sales_{name}")
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     one = read_grid_files(spark, f"{tmp_dir}/raw/mrts", ingest_date="2024-01-05")
     assert curate(one).count() == 21
     empty = read_grid_files(spark, f"{tmp_dir}/nothing_here")
@@ -284,3 +293,9 @@ def test_partition_folders_use_plain_integers(spark, tmp_dir):
     assert os.path.isdir(os.path.join(out, "year=2022", "month=1"))
     assert not os.path.exists(os.path.join(out, "year=2022", "month=01"))
     assert os.path.isdir(f"{out}_file_counts")
+
+
+def test_run_without_rows_keeps_the_table(spark, data_root):
+    before = series_curation_one_snapshot(spark, f"{data_root}/sf0.001").count()
+    after = series_curation_one_snapshot(spark, f"{data_root}/sf0.001", ingest_date="1999-01-01")
+    assert before > 0 and after.count() == before

@@ -14,16 +14,16 @@ FILE_B = "landing/sales/upload_date=2024-03-02/batch-000-00.csv"
 
 # Ten sale lines in January 2024 over four categories (made up for the test).
 SAMPLE = [
-    (1, "Desk Lamp", "Home", 20, 14.99, "2024-01-15"),
-    (2, "Pillow", "Home", 8, 24.99, "2024-01-16"),
-    (3, "Candle", "Home", 25, 14.99, "2024-01-17"),
-    (4, "Cable", "Electronics", 10, 29.99, "2024-01-18"),
-    (5, "Headphones", "Electronics", 5, 49.99, "2024-01-19"),
-    (6, "Charger", "Electronics", 4, 29.99, "2024-01-20"),
-    (7, "Drill", "Hardware", 3, 79.99, "2024-01-21"),
-    (8, "Hammer", "Hardware", 15, 19.99, "2024-01-22"),
-    (9, "Novel", "Books", 12, 9.99, "2024-01-23"),
-    (10, "Atlas", "Books", 7, 14.99, "2024-01-24"),
+    (1, "Rake", "Garden", 6, 31.25, "2024-01-03"),
+    (2, "Ukulele", "Music", 4, 88.15, "2024-01-03"),
+    (3, "Notebook", "Office", 31, 3.4, "2024-01-05"),
+    (4, "Planter", "Garden", 11, 42.4, "2024-01-09"),
+    (5, "Kite", "Toys", 14, 17.35, "2024-01-11"),
+    (6, "Stapler", "Office", 13, 8.2, "2024-01-12"),
+    (7, "Hose", "Garden", 2, 58.05, "2024-01-19"),
+    (8, "Guitar strings", "Music", 9, 13.6, "2024-01-26"),
+    (9, "Puzzle", "Toys", 6, 21.85, "2024-01-30"),
+    (10, "Tape", "Office", 1, 2.05, "2024-01-31"),
 ]
 
 
@@ -38,47 +38,47 @@ def by_key(df, *keys):
 
 def test_monthly_aggregate_of_the_sample(spark):
     agg = by_key(tx.monthly_aggregate(sample(spark)), "category", "year", "month")
-    assert set(agg) == {(c, 2024, 1) for c in ("Home", "Electronics", "Hardware", "Books")}
-    home = agg[("Home", 2024, 1)]
-    assert (home.total_quantity, home.transaction_count) == (53, 3)
-    assert home.total_revenue == pytest.approx(874.47)
-    assert agg[("Electronics", 2024, 1)].total_revenue == pytest.approx(669.81)
-    assert agg[("Hardware", 2024, 1)].total_revenue == pytest.approx(539.82)
-    assert agg[("Books", 2024, 1)].total_revenue == pytest.approx(224.81)
+    assert set(agg) == {(c, 2024, 1) for c in ("Garden", "Music", "Toys", "Office")}
+    garden = agg[("Garden", 2024, 1)]
+    assert (garden.total_quantity, garden.transaction_count) == (19, 3)
+    assert garden.total_revenue == pytest.approx(770.0)
+    assert agg[("Music", 2024, 1)].total_revenue == pytest.approx(475.0)
+    assert agg[("Toys", 2024, 1)].total_revenue == pytest.approx(374.0)
+    assert agg[("Office", 2024, 1)].total_revenue == pytest.approx(214.05)
 
 
 def test_marts_and_tiles(spark):
     monthly = tx.monthly_aggregate(sample(spark))
     by_cat = marts.sales_by_category(monthly).collect()
-    assert [r.category for r in by_cat] == ["Home", "Electronics", "Hardware", "Books"]
+    assert [r.category for r in by_cat] == ["Garden", "Music", "Toys", "Office"]
     over_time = marts.sales_over_time(monthly).collect()
     assert len(over_time) == 1
     assert over_time[0].sale_month.isoformat() == "2024-01-01"
-    assert over_time[0].total_revenue == pytest.approx(2308.91)
-    assert over_time[0].total_quantity == 109
+    assert over_time[0].total_revenue == pytest.approx(1833.05)
+    assert over_time[0].total_quantity == 97
     tile = marts.revenue_by_category_tile(monthly).collect()
-    assert [r.category for r in tile] == ["Home", "Electronics", "Hardware", "Books"]
+    assert [r.category for r in tile] == ["Garden", "Music", "Toys", "Office"]
 
 
 def test_dirty_rows_keep_their_groups(spark):
     extra = [
-        (11, "Pillow", "Home", 2, 10.0, "2024-02-03", FILE_B),  # a second month
-        (12, "Pillow", "Home", 4, None, "2024-02-04", FILE_B),  # NULL price: counted, no revenue
-        (13, "Pillow", "Home", 1, 5.0, "2024-02-30", FILE_B),  # impossible date
+        (11, "Pillow", "Garden", 2, 10.0, "2024-02-03", FILE_B),  # a second month
+        (12, "Pillow", "Garden", 4, None, "2024-02-04", FILE_B),  # NULL price: counted, no revenue
+        (13, "Pillow", "Garden", 1, 5.0, "2024-02-30", FILE_B),  # impossible date
         (14, "Thing", None, 1, 5.0, "2024-02-05", FILE_B),  # NULL category
-        (15, "Pillow", "Home", -3, 10.0, "2024-02-06", FILE_B),  # a return
+        (15, "Pillow", "Garden", -3, 10.0, "2024-02-06", FILE_B),  # a return
         (16, "Pillow", "home ", 1, 1.0, "2024-02-06", FILE_B),  # other spelling: own group
     ]
     agg = by_key(tx.monthly_aggregate(sample(spark, extra)), "category", "year", "month")
-    feb = agg[("Home", 2024, 2)]
+    feb = agg[("Garden", 2024, 2)]
     assert (feb.total_quantity, feb.transaction_count) == (3, 3)
     assert feb.total_revenue == pytest.approx(-10.0)
-    assert agg[("Home", None, None)].transaction_count == 1
+    assert agg[("Garden", None, None)].transaction_count == 1
     assert agg[(None, 2024, 2)].transaction_count == 1
     assert agg[("home ", 2024, 2)].transaction_count == 1
     assert sum(r.transaction_count for r in agg.values()) == 16
     by_cat = by_key(marts.sales_by_category(tx.monthly_aggregate(sample(spark, extra))), "category")
-    assert by_cat[("Home",)].transaction_count == 3 + 3 + 1
+    assert by_cat[("Garden",)].transaction_count == 3 + 3 + 1
 
 
 def test_unplaced_rows_reason_order(spark):
@@ -97,9 +97,9 @@ def test_unplaced_rows_reason_order(spark):
 
 def test_file_audits(spark):
     rows = [r + (FILE_A,) for r in SAMPLE] + [SAMPLE[0] + (FILE_A,)] + [
-        (20, "x", "Home", 1, 1.0, "2023-12-31", FILE_B),
-        (21, "x", "Home", 1, 1.0, "2024-03-01", FILE_B),
-        (22, "x", "Home", 1, 1.0, "bad", FILE_B),
+        (20, "x", "Garden", 1, 1.0, "2023-12-31", FILE_B),
+        (21, "x", "Garden", 1, 1.0, "2024-03-01", FILE_B),
+        (22, "x", "Garden", 1, 1.0, "bad", FILE_B),
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     counts = by_key(tx.file_counts(df), "source_file")
@@ -135,7 +135,7 @@ def test_growth_from_sales(spark):
 
 
 def test_incremental_runs_equal_the_full_job(spark, tmp_dir):
-    extra = [(11, "late", "Home", 2, 10.0, "2024-01-02", FILE_B), (12, "x", None, 1, None, "", FILE_B)]
+    extra = [(11, "late", "Garden", 2, 10.0, "2024-01-02", FILE_B), (12, "x", None, 1, None, "", FILE_B)]
     df = sample(spark, extra)
     state = f"{tmp_dir}/state"
     assert run_incremental_batch(spark, df, state, max_files=1) == 1
@@ -162,14 +162,14 @@ def _write_csv(path, header, rows):
 
 def test_csv_job_reads_declared_schema_and_replaces_output(spark, tmp_dir):
     header = ["id", "product", "category", "quantity", "unit_price", "sale_date"]
-    rows = [list(r) for r in SAMPLE] + [[11, "Comma, Inc. mug", " Home", 1, 2.5, " 2024-01-31 "]]
+    rows = [list(r) for r in SAMPLE] + [[11, "Comma, Inc. mug", " Garden", 1, 2.5, " 2024-01-31 "]]
     _write_csv(f"{tmp_dir}/raw/upload_date=2024-02-01/batch-1.csv", header, rows)
     out = f"{tmp_dir}/processed"
     first = run_monthly_aggregate_job(spark, f"{tmp_dir}/raw", out)
     assert first.count() == 5
     again = run_monthly_aggregate_job(spark, f"{tmp_dir}/raw", out)
     assert again.count() == 5
-    spaced = by_key(again, "category", "year", "month")[(" Home", 2024, 1)]
+    spaced = by_key(again, "category", "year", "month")[(" Garden", 2024, 1)]
     assert spaced.transaction_count == 1
     files = read_sale_csv(spark, f"{tmp_dir}/raw", root=tmp_dir).select("source_file").distinct().collect()
     assert [r[0] for r in files] == ["raw/upload_date=2024-02-01/batch-1.csv"]
@@ -183,16 +183,16 @@ def test_csv_header_with_other_names_fails(spark, tmp_dir):
 
 def test_category_spellings(spark):
     rows = [
-        (1, "a", "Home", 1, 1.0, "2024-01-01", FILE_A),
-        (2, "a", "home", 1, 1.0, "2024-01-01", FILE_A),
-        (3, "a", "Home ", 1, 1.0, "2024-01-01", FILE_A),
-        (4, "a", "Home", 1, 1.0, "2024-01-01", FILE_A),
-        (5, "a", "Books", 1, 1.0, "2024-01-01", FILE_A),
+        (1, "a", "Garden", 1, 1.0, "2024-01-01", FILE_A),
+        (2, "a", "garden", 1, 1.0, "2024-01-01", FILE_A),
+        (3, "a", "Garden ", 1, 1.0, "2024-01-01", FILE_A),
+        (4, "a", "Garden", 1, 1.0, "2024-01-01", FILE_A),
+        (5, "a", "Office", 1, 1.0, "2024-01-01", FILE_A),
         (6, "a", None, 1, 1.0, "2024-01-01", FILE_A),
     ]
     got = {r.category: (r.canonical, r.rows, r.spellings)
            for r in tx.category_spellings(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {"Home": ("home", 2, 3), "home": ("home", 1, 3), "Home ": ("home", 1, 3)}
+    assert got == {"Garden": ("garden", 2, 3), "garden": ("garden", 1, 3), "Garden ": ("garden", 1, 3)}
 
 
 def test_csv_schema_inference_option(spark, tmp_dir):
@@ -202,14 +202,14 @@ def test_csv_schema_inference_option(spark, tmp_dir):
     types = dict(inferred.dtypes)
     assert types["quantity"] == "int" and types["unit_price"] == "double"
     agg = by_key(tx.monthly_aggregate(inferred), "category", "year", "month")
-    assert agg[("Home", 2024, 1)].transaction_count == 3
+    assert agg[("Garden", 2024, 1)].transaction_count == 3
 
 
 def test_incremental_run_without_a_cap_takes_every_file(spark, tmp_dir):
-    extra = [(11, "late", "Home", 2, 10.0, "2024-01-02", FILE_B)]
+    extra = [(11, "late", "Garden", 2, 10.0, "2024-01-02", FILE_B)]
     df = sample(spark, extra)
     state = f"{tmp_dir}/state"
     assert run_incremental_batch(spark, df, state) == 2
     assert run_incremental_batch(spark, df, state) == 0
     got = by_key(read_incremental_aggregate(spark, state), "category", "year", "month")
-    assert got[("Home", 2024, 1)].transaction_count == 4
+    assert got[("Garden", 2024, 1)].transaction_count == 4

@@ -41,6 +41,8 @@ EXACT_MONEY = "decimal(38,10)"
 
 def exact_sum(col: Column | str) -> Column:
     """Order-independent sum of a DOUBLE money column, returned as DOUBLE
-    (NULL when every value is NULL)."""
+    (NULL when every value is NULL). Where a value or the sum is too large for
+    the decimal type, the plain sum of the doubles is returned."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.sum(c.try_cast(EXACT_MONEY)).cast("double")
+    exact = c.try_cast(EXACT_MONEY)
+    return F.coalesce(F.when(F.count(c) == F.count(exact), F.try_sum(exact)).cast("double"), F.sum(c))

@@ -46,7 +46,7 @@ def grid_file_pattern(root: str = DEFAULT_ROOT) -> str:
     """Regex of a grid file path: ``<root>/ingest_date=D/NAME.csv|txt``, directly
     in the snapshot folder. Sibling roots such as ``<root>_staging`` and other
     extensions do not match."""
-    return r"(?:^|/)" + re.escape(root.rstrip("/")) + r"/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.(csv|txt)$"
+    return "^" + re.escape(root.rstrip("/")) + r"/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)\.(csv|txt)$"
 
 
 def with_grid_file(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import grid, growth, series
+from tillroll.operators.common import union_by_name
 from tillroll.schemas import CURATED_PARTITION_COLUMNS, CURATED_SERIES_DDL
 from tillroll.session import fresh_dir
 from tillroll.sinks import catalog
@@ -27,9 +28,6 @@ GRID_TABLE = "grid_lines"
 CURATED_COLUMNS = ["category", "sales", "date", "year", "month"]
 SERIES_DATABASE = "retail"
 CURATED_TABLE = f"{SERIES_DATABASE}.retail_sales"
-VIEW_NAMES = ("retail_sales_monthly", "retail_sales_yoy_growth", "retail_sales_seasonality")
-# Files listed one by one in the job log; the full per-file audit is a table.
-LOGGED_FILES = 100
 
 
 def grid_lines(spark: SparkSession, data_dir: str, ingest_date: str | None = None) -> DataFrame:
@@ -92,10 +90,7 @@ def run_series_job(
     ).first()
     log.info("grid files found: %s, candidate rows: %s, files without usable rows: %s",
              summary["files"], summary["rows"], summary["empty_files"])
-    for row in audit.orderBy("path").limit(LOGGED_FILES).collect():
-        log.info("  %s: %d year lines, %d usable rows", row["path"], row["year_lines"], row["candidate_rows"])
-    if (summary["files"] or 0) > LOGGED_FILES:
-        log.info("  ... %d more files; see %s_file_counts", summary["files"] - LOGGED_FILES, curated_root)
+    log.info("rows of each file: %s_file_counts", curated_root)
 
     curated = curate(lines, root, allow_partial_year, bounds).checkpoint(eager=True)
     if curated.isEmpty():
@@ -125,33 +120,44 @@ def curated_location(spark: SparkSession, name: str = "curated") -> str:
     return fresh_dir(spark, f"series/{name}")
 
 
-def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str) -> str:
-    """Run the series job into a fresh folder and point ``table`` at it.
+def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str) -> DataFrame:
+    """Run the series job into a fresh folder, then point ``table`` at it.
 
-    Dropping the external table first only forgets the old registration; the
-    older run's files stay where they are.
+    The table changes only after rows were written, so a run without usable
+    rows returns what it held before (no rows if it never existed). If the
+    catalog fails, the written data is returned all the same. Older runs' files
+    stay where they are.
     """
     location = curated_location(spark, name)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    run_series_job(spark, lines, location, table)
-    return table
+    run = run_series_job(spark, lines, location, table=None)
+    try:
+        catalog.ensure_database(spark, table.split(".")[0])
+        if run.rows_written:
+            spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(table)}")
+        catalog.ensure_external_table(spark, table, CURATED_SERIES_DDL, location, CURATED_PARTITION_COLUMNS)
+        catalog.register_partitions(spark, table)
+        return spark.table(table).select(*CURATED_COLUMNS)
+    except Exception as err:
+        log.warning("could not register %s: %s", table, err)
+        written = spark.read.schema(CURATED_SERIES_DDL)
+        return (written.parquet(location) if run.rows_written else spark.createDataFrame([], CURATED_SERIES_DDL)).select(*CURATED_COLUMNS)
 
 
 def _refresh_curated(spark: SparkSession, data_dir: str) -> str:
     """Run the whole series job over every snapshot; returns the table name."""
-    return _run_into_table(spark, grid_lines(spark, data_dir), CURATED_TABLE, "curated")
+    _run_into_table(spark, grid_lines(spark, data_dir), CURATED_TABLE, "curated")
+    return CURATED_TABLE
 
 
 def series_curation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole series job over every snapshot; returns the curated table."""
-    return spark.table(_refresh_curated(spark, data_dir)).select(*CURATED_COLUMNS)
+    return _run_into_table(spark, grid_lines(spark, data_dir), CURATED_TABLE, "curated")
 
 
 def series_curation_one_snapshot(spark: SparkSession, data_dir: str, ingest_date: str = "2024-06-07") -> DataFrame:
     """Series job reading only the snapshot folder of ``ingest_date``."""
     table = f"{SERIES_DATABASE}.retail_sales_one_snapshot"
-    _run_into_table(spark, grid_lines(spark, data_dir, ingest_date), table, "curated_one_snapshot")
-    return spark.table(table).select(*CURATED_COLUMNS)
+    return _run_into_table(spark, grid_lines(spark, data_dir, ingest_date), table, "curated_one_snapshot")
 
 
 def series_curation_partial_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,29 +255,42 @@ def series_yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- views
 
 
-def view_definitions(curated: DataFrame) -> dict[str, DataFrame]:
-    """The three views over a curated table, by name."""
-    return {
-        "retail_sales_monthly": series.monthly_clean(curated),
-        "retail_sales_yoy_growth": growth.sort_latest_year_first(growth.year_over_year(curated, "sales")),
-        "retail_sales_seasonality": growth.sort_latest_month_first(growth.month_over_month(curated, "sales")),
-    }
+# Growth in percent against ``prior``, halves rounded away from zero.
+GROWTH_SQL = "round(try_divide(100D * ({now} - {prior}), nullif({prior}, 0D)), 2)"
+
+VIEW_SQL = {
+    "retail_sales_monthly": """
+        SELECT year, month, category, sales, date, sales * 1e6D AS sales_dollars
+        FROM {table} WHERE year IS NOT NULL AND month IS NOT NULL AND sales > 0""",
+    "retail_sales_yoy_growth": """
+        SELECT *, """ + GROWTH_SQL.format(now="total_sales", prior="prior_year_sales") + """ AS yoy_growth_pct
+        FROM (
+            SELECT year, category, sum(sales) AS total_sales,
+                if(category IS NULL, NULL, max(sum(sales)) OVER (
+                    PARTITION BY category ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+                )) AS prior_year_sales
+            FROM {table} WHERE year IS NOT NULL AND sales IS NOT NULL GROUP BY year, category
+        )
+        ORDER BY year DESC, category NULLS LAST""",
+    "retail_sales_seasonality": """
+        SELECT *, """ + GROWTH_SQL.format(now="sales", prior="prev_month_sales") + """ AS mom_growth_pct
+        FROM (
+            SELECT year, month, category, sales, lag(sales) OVER (PARTITION BY category, year ORDER BY month) AS prev_month_sales
+            FROM {table} WHERE year IS NOT NULL AND month IS NOT NULL AND sales IS NOT NULL
+        )
+        ORDER BY year DESC, month DESC, category NULLS LAST""",
+}
 
 
 def create_series_views(spark: SparkSession, table: str = CURATED_TABLE) -> DataFrame:
-    """Create or replace the three named views over ``table``; returns one row
-    per view with its row count."""
-    curated = spark.table(table)
-    for name, df in view_definitions(curated).items():
-        catalog.replace_view(df, name)
-    counted = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
-        for name in VIEW_NAMES
-    ]
-    out = counted[0]
-    for other in counted[1:]:
-        out = out.unionByName(other)
-    return out
+    """Create or replace the three named views over ``table`` in its database;
+    returns one row per view with its row count."""
+    prefix = f"{table.rpartition('.')[0] or 'default'}."
+    counted = []
+    for name, query in VIEW_SQL.items():
+        catalog.replace_view(spark, prefix + name, query.format(table=catalog.quote(table)))
+        counted.append(spark.table(prefix + name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows"))
+    return union_by_name(counted)
 
 
 def series_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +300,7 @@ def series_views_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     create_series_views(spark, _refresh_curated(spark, data_dir))
-    return spark.table(name)
+    return spark.table(f"{SERIES_DATABASE}.{name}")
 
 
 def monthly_clean_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,10 @@ def ensure_external_table(
 
 
 def register_partitions(spark: SparkSession, table: str) -> bool:
-    """Register every partition folder of ``table``; a failure only warns."""
+    """Register every partition folder of ``table`` and forget those that are
+    gone; a failure only warns."""
     try:
-        spark.catalog.recoverPartitions(table)
+        spark.sql(f"MSCK REPAIR TABLE {quote(table)} SYNC PARTITIONS")
         return True
     except Exception as err:  # registration is best effort; the data is already written
         log.warning("could not register partitions of %s: %s", table, err)
@@ -106,9 +107,9 @@ def discover_table(
     )
 
 
-def replace_view(df: DataFrame, name: str) -> None:
-    """Create or replace a session view named ``name``."""
-    df.createOrReplaceTempView(name)
+def replace_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace the catalog view ``name``, which outlives the session."""
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")
 
 
 def materialize(df: DataFrame, table: str) -> None:

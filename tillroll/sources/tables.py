@@ -16,10 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Read table ``name`` as a file stream: every Parquet file named like the
-    table under ``data_dir`` is one arrival."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    """Read table ``name``, one file or a folder of files, as a file stream:
+    every Parquet file is one arrival."""
+    # A file stream takes a single file only by a pattern that matches it.
+    return spark.readStream.schema(schema).parquet(f"{table_path(data_dir, name)[:-1]}[t]")

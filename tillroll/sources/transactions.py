@@ -17,6 +17,8 @@ from tillroll.schemas import SALE_CSV_SCHEMA
 CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
+    # With pruning, only the header names of columns in use would be compared.
+    "columnPruning": "false",
     "mode": "PERMISSIVE",
     "multiLine": "false",
     "ignoreLeadingWhiteSpace": "false",

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.messages import RECORD_COLUMNS, kept_records, rejected_messages
+from tillroll.schemas import STREAM_RECORD_DDL
 from tillroll.sinks import catalog
 from tillroll.streaming.common import query_name, run_to_end, start
 
@@ -75,4 +76,4 @@ def run_ingest_once(
 
 def read_ingested(spark: SparkSession, output_path: str) -> DataFrame:
     """The ingest output through Spark, so only committed files are read."""
-    return spark.read.parquet(output_path).select(*RECORD_COLUMNS)
+    return spark.read.schema(STREAM_RECORD_DDL).parquet(output_path).select(*RECORD_COLUMNS)

@@ -87,8 +87,10 @@ def start_monthly_totals(
         if store.has_version(version):
             return
         previous = store.read("totals")
+        batch = batch.persist()  # read twice below
         unchanged = previous.join(batch.select("year", "month"), ["year", "month"], "left_anti")
         store.commit(version, {"totals": unchanged.unionByName(batch.select(*previous.columns))})
+        batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)
     return start(writer, query_name("monthly_totals", checkpoint), checkpoint, available_now, spark=spark)

@@ -46,8 +46,9 @@ def _refresh(
     ledger: str,
     root: str,
 ) -> None:
-    """Record this batch's announced paths, then rewrite the years their new
-    files contain from every file announced so far."""
+    """Record this batch's announced paths, then rewrite the years their files
+    contain from every file announced so far. A path announced again was
+    uploaded again, so its years are rewritten too."""
     (
         announced.select("path").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -55,9 +56,7 @@ def _refresh(
         .partitionBy("batch")
         .parquet(ledger)
     )
-    before = _announced(spark, ledger, batch_id - 1)
-    new_files = _announced(spark, ledger, batch_id).join(before, "path", "left_anti")
-    new_lines = lines.join(new_files, "path", "left_semi")
+    new_lines = lines.join(announced.select("path").distinct(), "path", "left_semi")
     # Candidate years lie within the accepted year range, so this list is
     # bounded by the range's size however much data arrives.
     years = [r["year"] for r in grid.candidates(new_lines, root).select("year").distinct().collect()]
