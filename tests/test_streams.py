@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,33 @@ def test_upsert_keeps_latest_and_ignores_replays(spark, tmp_dir):
     assert not store.commit(version, {"table": store.read("table")})  # a replay is refused
 
 
+def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, tmp_dir):
+    table = f"{tmp_dir}/table"
+    for i, payload in enumerate(PAYLOADS[:2]):
+        messages(spark, [payload], start=i).write.parquet(f"{tmp_dir}/source{i}")
+        stream = message_file_stream(spark, f"{tmp_dir}/source{i}")
+        run_to_end(merges.start_latest_upsert(spark, stream, table, f"{tmp_dir}/ck{i}", available_now=True))
+    assert sorted(r.month for r in merges.read_latest_table(spark, table).collect()) == [1, 2]
+
+
+def test_totals_refuse_another_checkpoint(spark, tmp_dir):
+    messages(spark).write.parquet(f"{tmp_dir}/source")
+    stream = message_file_stream(spark, f"{tmp_dir}/source")
+    run_to_end(merges.start_monthly_totals(spark, stream, f"{tmp_dir}/table", f"{tmp_dir}/ck1", available_now=True))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_to_end(merges.start_monthly_totals(spark, stream, f"{tmp_dir}/table", f"{tmp_dir}/ck2", available_now=True))
+    assert merges.read_totals(spark, f"{tmp_dir}/table").agg(F.sum("messages")).first()[0] == KEPT
+
+
+def test_replaced_versions_are_removed(spark, tmp_dir):
+    store = merges.totals_store(spark, f"{tmp_dir}/table")
+    for batch in range(4):
+        assert store.commit_batch("a", batch, {"totals": spark.createDataFrame([(2020, batch, 1, 1.0)], store.parts["totals"])})
+    assert not store.commit_batch("a", 2, {"totals": store.read("totals")})
+    assert len(os.listdir(f"{tmp_dir}/table/totals")) == 2
+    assert [r.month for r in store.read("totals").collect()] == [3]
+
+
 def test_monthly_totals_update_with_late_periods(spark, tmp_dir):
     source, table, ck = f"{tmp_dir}/source", f"{tmp_dir}/table", f"{tmp_dir}/ck"
     messages(spark, PAYLOADS[:3]).write.mode("append").parquet(source)

@@ -8,7 +8,7 @@ every snapshot is no hotter than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import first_of_month, month_start_text, strip_edges
@@ -84,37 +84,39 @@ def snapshot_diff(cands: DataFrame) -> DataFrame:
     """Figures each snapshot added, revised or removed relative to the previous
     snapshot date, over series present in both.
 
-    Each (date, series) finds its predecessor date by position in the sorted
-    array of snapshot dates; the values then meet in equi-joins on
-    (date, category, year, month).
+    Every figure counts once as the new value of its own date and once as the
+    old value of the date that follows, found by position in the sorted array
+    of snapshot dates. One aggregation then brings both values together. A
+    series is present in both snapshots when its rows of a date hold a new and
+    an old value; that window spans one series of one snapshot.
     """
-    values = per_snapshot_values(cands)
-    dates = snapshot_dates(values)
-    position = F.array_position(dates, F.col("ingest_date")).cast("int")
-    present = values.select("ingest_date", "category").distinct()
-    both = (
-        present.select(
-            F.col("ingest_date").alias("new_date"), "category", F.get(dates, position - 2).alias("old_date")
-        )
-        .filter(F.col("old_date").isNotNull())
-        .join(present.withColumnRenamed("ingest_date", "old_date"), ["old_date", "category"])
-    )
-    new_side = values.select(
-        F.col("ingest_date").alias("new_date"), "category", "year", "month", F.col("sales").alias("new_sales")
-    ).join(both.select("new_date", "category"), ["new_date", "category"], "left_semi")
-    old_side = values.select(
-        F.col("ingest_date").alias("old_date"), "category", "year", "month", F.col("sales").alias("old_sales")
-    ).join(both.select("old_date", "new_date", "category"), ["old_date", "category"]).drop("old_date")
-    joined = new_side.join(old_side, ["new_date", "category", "year", "month"], "full_outer")
+    dates = snapshot_dates(cands)
+    own = F.col("ingest_date")
+    value = F.struct("path", "sales")
+    nothing = F.lit(None).cast("struct<path:string,sales:double>")
+    following = F.get(dates, F.array_position(dates, own).cast("int"))
+    sides = F.array(
+        F.struct(own.alias("date"), nothing.alias("old"), value.alias("new")),
+        F.struct(following.alias("date"), value.alias("old"), nothing.alias("new")),
+    )
+    figures = (
+        cands.select("category", "year", "month", F.inline(sides))
+        .where(F.col("date").isNotNull())
+        .groupBy("date", "category", "year", "month")
+        .agg(F.max("old")["sales"].alias("old_sales"), F.max("new")["sales"].alias("new_sales"))
+    )
+    series = Window.partitionBy("date", "category")
+    in_both = (F.count("old_sales").over(series) > 0) & (F.count("new_sales").over(series) > 0)
     change = (
         F.when(F.col("old_sales").isNull(), "added")
         .when(F.col("new_sales").isNull(), "removed")
         .when(F.col("old_sales") != F.col("new_sales"), "revised")
     )
     return (
-        joined.withColumn("change", change)
-        .filter(F.col("change").isNotNull())
-        .select(F.col("new_date").alias("ingest_date"), "category", "year", "month", "change", "old_sales", "new_sales")
+        figures.withColumn("in_both", in_both)
+        .withColumn("change", change)
+        .where(F.col("in_both") & F.col("change").isNotNull())
+        .select(F.col("date").alias("ingest_date"), "category", "year", "month", "change", "old_sales", "new_sales")
     )
 
 

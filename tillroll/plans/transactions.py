@@ -161,22 +161,17 @@ def run_incremental_batch(
     if files is None:
         files = sale_files(txns)
     pending = files.join(done, "source_file", "left_anti") if done is not None else files
-    pending = pending.orderBy(F.col("upload_date").asc_nulls_last(), "source_file")
-    if max_files:
-        # At most max_files rows: taken to the driver, they become a small
-        # frame for the ledger and a literal IN filter that reaches the scan,
-        # so row groups of other files are skipped by their statistics.
-        chosen = pending.limit(max_files).collect()
-        count = len(chosen)
-        batch_files = spark.createDataFrame(chosen, INCREMENTAL_PARTS["files"])
-        batch_rows = txns.filter(F.col("source_file").isin([r["source_file"] for r in chosen]))
-    else:
-        batch_files = pending.checkpoint(eager=True)
-        count = batch_files.count()
-        batch_rows = txns.join(batch_files.select("source_file"), "source_file", "left_semi")
+    if max_files is not None:
+        pending = pending.orderBy(F.col("upload_date").asc_nulls_last(), "source_file").limit(max_files)
+    batch_files = pending.checkpoint(eager=True)
+    count, first, last = batch_files.agg(F.count("source_file"), F.min("source_file"), F.max("source_file")).first()
     if count == 0:
         log.info("no new sale files; aggregate left unchanged")
         return 0
+    # The range of names reaches the scan, which skips row groups outside it.
+    batch_rows = txns.where(F.col("source_file").between(first, last)).join(
+        batch_files.select("source_file"), "source_file", "left_semi"
+    )
     batch = tx.monthly_aggregate(batch_rows)
     previous = store.read("aggregate", version) if version is not None else None
     merged = tx.merge_monthly_aggregates(previous, batch) if previous is not None else batch

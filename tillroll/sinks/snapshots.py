@@ -8,6 +8,10 @@ log is the commit point. A run that dies before that row lands leaves only
 unreferenced folders, so rerunning it cannot double count, and committing a
 version number that already exists is refused, so replays are harmless.
 
+A stream commits its batches under its own id beside the batch number. Another
+stream, or the same one on a new checkpoint, counts its batches from zero again
+but has another id, so its first batches are not taken for replays.
+
 Every step is an ordinary Spark read or write, so the root can live on any
 Hadoop-compatible store.
 """
@@ -20,7 +24,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version long, part string, folder string"
+LOG_SCHEMA = "version long, part string, folder string, writer string, batch long"
+# Versions of its own that a writer leaves in place: the latest, and the one
+# before it for readers that have just opened it.
+KEPT_VERSIONS = 2
 
 
 class SnapshotStore:
@@ -37,6 +44,7 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.parts = dict(parts)
+        self._own_versions: list[list[str]] = []
         self.refresh()
 
     @property
@@ -75,6 +83,26 @@ class SnapshotStore:
         """Whether ``version`` is committed."""
         return bool(self._folders(version))
 
+    def last_batch(self, writer: str) -> int | None:
+        """Latest batch that the stream ``writer`` committed, or None."""
+        log = self._log()
+        return None if log is None else log.where(F.col("writer") == writer).agg(F.max("batch")).first()[0]
+
+    def commit_batch(self, writer: str, batch: int, data: dict[str, DataFrame]) -> bool:
+        """Commit ``data`` as the next version; False when ``writer`` already
+        committed this batch. Versions that this instance wrote earlier and
+        that have been replaced since are removed."""
+        last = self.last_batch(writer)
+        if last is not None and batch <= last:
+            return False
+        self.refresh()
+        committed = self.commit((self.latest_version() or 0) + 1, data, writer, batch)
+        while len(self._own_versions) > KEPT_VERSIONS:
+            for folder in self._own_versions.pop(0):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        return committed
+
     def read(self, part: str, version: int | None = None) -> DataFrame:
         """A part of a version (default: the latest); empty before any commit."""
         schema = self.parts[part]
@@ -84,7 +112,9 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(folder)
 
-    def commit(self, version: int, data: dict[str, DataFrame]) -> bool:
+    def commit(
+        self, version: int, data: dict[str, DataFrame], writer: str | None = None, batch: int | None = None
+    ) -> bool:
         """Write every part of ``version`` and commit it; False (and nothing
         written) when the version is already committed."""
         if self.has_version(version):
@@ -95,7 +125,8 @@ class SnapshotStore:
             folder = f"{self.root}/{part}/v={version:012d}-{token}"
             columns = [f.name for f in self.spark.createDataFrame([], self.parts[part]).schema.fields]
             df.select(*columns).write.mode("errorifexists").parquet(folder)
-            rows.append((version, part, folder))
+            rows.append((version, part, folder, writer, batch))
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._own_versions.append([row[2] for row in rows])
         self.refresh()
         return True

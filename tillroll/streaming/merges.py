@@ -3,8 +3,8 @@ and running totals per month.
 
 Each micro-batch is reduced to at most one row per key before it meets the
 table, then merged into a new version of a :class:`SnapshotStore` under the
-batch's id. Committing an id twice is refused, so a replayed batch leaves the
-table unchanged. The tables hold one row per month (and series), so rewriting
+stream's id and the batch's number. Committing these twice is refused, so a
+replayed batch leaves the table unchanged. The tables hold one row per month (and series), so rewriting
 them per batch stays small.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.numbers import exact_sum
 from tillroll.operators.messages import kept_records, latest_per_key, reduce_latest
 from tillroll.sinks.snapshots import SnapshotStore
-from tillroll.streaming.common import query_name, start
+from tillroll.streaming.common import query_name, require_same_stream, start, stream_id
 
 LATEST_PARTS = {
     "table": "year int, month int, category string, sales double, date string, reported_at timestamp, "
@@ -44,9 +44,10 @@ def start_latest_upsert(
     store = latest_store(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        writer = stream_id(spark)
         store.refresh()
-        if store.has_version(version):
+        last = store.last_batch(writer)
+        if last is not None and batch_id <= last:
             return
         incoming = latest_per_key(batch)
         previous = store.read("table").select(
@@ -54,7 +55,7 @@ def start_latest_upsert(
             F.struct("reported_at", "partition", "offset", "sales", "date").alias("report"),
         )
         merged = reduce_latest(previous.unionByName(incoming)).select("year", "month", "category", "report.*")
-        store.commit(version, {"table": merged})
+        store.commit_batch(writer, batch_id, {"table": merged})
 
     writer = messages.writeStream.foreachBatch(merge)
     return start(writer, query_name("latest_upsert", checkpoint), checkpoint, available_now, spark=spark)
@@ -74,7 +75,9 @@ def start_monthly_totals(
 
     The streaming aggregation keeps the totals in the checkpoint's state store
     (one entry per month, including late ones); each batch emits only the
-    months it changed, which replace their rows in the table.
+    months it changed, which replace their rows in the table. The table thus
+    belongs to its checkpoint: a stream on another one fails rather than
+    replace totals by those of the messages it has read itself.
     """
     store = totals_store(spark, table_root)
     totals = kept_records(messages).groupBy("year", "month").agg(
@@ -82,14 +85,13 @@ def start_monthly_totals(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
+        writer = stream_id(spark)
         store.refresh()
-        if store.has_version(version):
-            return
+        require_same_stream(store, writer)
         previous = store.read("totals")
         batch = batch.persist()  # read twice below
         unchanged = previous.join(batch.select("year", "month"), ["year", "month"], "left_anti")
-        store.commit(version, {"totals": unchanged.unionByName(batch.select(*previous.columns))})
+        store.commit_batch(writer, batch_id, {"totals": unchanged.unionByName(batch.select(*previous.columns))})
         batch.unpersist()
 
     writer = totals.writeStream.outputMode("update").foreachBatch(merge)

@@ -3,7 +3,7 @@ arrive and the monthly category totals are kept current.
 
 The streaming aggregation holds one state entry per (category, year, month);
 with complete output each batch emits the whole (small) aggregate, committed
-as a new version under the batch id. The file source records which files it
+as a new version under the stream's id and the batch number. The file source records which files it
 has read in the checkpoint, so a restart neither skips nor rereads a file.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.transactions import monthly_aggregate
 from tillroll.sinks.snapshots import SnapshotStore
 from tillroll.sources.transactions import stream_sale_csv
-from tillroll.streaming.common import query_name, start
+from tillroll.streaming.common import query_name, require_same_stream, start, stream_id
 
 AGGREGATE_PARTS = {
     "aggregate": "category string, year int, month int, total_quantity bigint, total_revenue double, "
@@ -32,13 +32,16 @@ def start_sales_aggregate(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Keep the monthly category aggregate of sale CSV files arriving below
-    ``landing`` current in a snapshot table under ``table_root``."""
+    ``landing`` current in a snapshot table under ``table_root``, which belongs
+    to this checkpoint."""
     store = SnapshotStore(spark, table_root, AGGREGATE_PARTS)
     rows = stream_sale_csv(spark, landing, max_files_per_trigger=max_files_per_trigger)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        writer = stream_id(spark)
         store.refresh()
-        store.commit(batch_id + 1, {"aggregate": batch})
+        require_same_stream(store, writer)
+        store.commit_batch(writer, batch_id, {"aggregate": batch})
 
     writer = monthly_aggregate(rows).writeStream.outputMode("complete").foreachBatch(commit)
     return start(writer, query_name("sales_aggregate", checkpoint), checkpoint, available_now, spark=spark)
