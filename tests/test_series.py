@@ -299,3 +299,20 @@ def test_run_without_rows_keeps_the_table(spark, data_root):
     before = series_curation_one_snapshot(spark, f"{data_root}/sf0.001").count()
     after = series_curation_one_snapshot(spark, f"{data_root}/sf0.001", ingest_date="1999-01-01")
     assert before > 0 and after.count() == before
+
+
+def test_forecast_follows_season_and_growth(spark):
+    from tillroll.operators.forecast import forecast_series
+
+    # Sales made up for the test: one seasonal shape growing by a tenth a year.
+    rows = [("a", 2000.0 * 1.1**y * (1 + m / 10), None, 2000 + y, m) for y in range(5) for m in range(1, 13)]
+    rows += [("short", 2000.0, None, 2000 + y, m) for y in range(3) for m in range(1, 13)]
+    curated = spark.createDataFrame(rows, "category string, sales double, date string, year int, month int")
+    got = {(r.period, r.year, r.month): r for r in forecast_series(curated).collect()}
+    assert len(got) == 24 and {r.category for r in got.values()} == {"a"}
+    for (period, year, month), r in got.items():
+        assert r.forecast == pytest.approx(2000.0 * 1.1 ** (year - 2000) * (1 + month / 10))
+        assert (r.actual is None) == (period == "next")
+    changed = curated.withColumn("sales", F.when(F.col("year") == 2004, 5000.0).otherwise(F.col("sales")))
+    again = {(r.period, r.year, r.month): r.forecast for r in forecast_series(changed).collect()}
+    assert all(again[k] == r.forecast for k, r in got.items() if k[0] == "test")

@@ -56,6 +56,12 @@ CASES = [
     (streams.stream_latest_upsert, sql.LATEST_REPORTS_SQL),
     (streams.stream_monthly_totals, sql.MESSAGE_MONTH_TOTALS_SQL),
     (streams.stream_subscribe_latest, sql.SUBSCRIPTION_START_SQL),
+    (transactions.transactions_clean_table, sql.CLEAN_SALES_SQL),
+    (transactions.product_sales_ranking, sql.PRODUCT_RANKING_SQL),
+    (series.series_year_to_date, sql.YEAR_TO_DATE_SQL),
+    (series.raw_text_table_discovery, sql.RAW_TEXT_SQL),
+    (streams.upload_reconciliation, sql.UPLOAD_RECONCILIATION_SQL),
+    (streams.stream_live_table, sql.KEPT_MESSAGES_PER_MONTH_SQL),
     (streams.stream_duplicate_payloads, sql.REPEATED_PAYLOADS_SQL),
 ]
 

@@ -97,21 +97,20 @@ def main(argv: list[str] | None = None) -> None:
         report.orderBy("ingest_date", "category").show(truncate=False)
     elif args.job == "stream":
         from tillroll.streaming import ingest
-        from tillroll.streaming.common import kafka_stream, message_file_stream
+        from tillroll.streaming.common import kafka_stream, message_file_stream, run_together
 
         if args.kafka_servers:
             messages = kafka_stream(spark, args.kafka_servers, args.topic, args.starting_offsets)
         else:
             messages = message_file_stream(spark, args.message_folder)
-        queries = [ingest.start_ingest(spark, messages, args.output, args.checkpoint, args.available_now)]
+        queries = [ingest.start_ingest(spark, messages, args.output, args.checkpoint, args.available_now, args.table)]
         if args.quarantine:
             queries.append(
                 ingest.start_quarantine(
                     spark, messages, args.quarantine, f"{args.checkpoint.rstrip('/')}_quarantine", args.available_now
                 )
             )
-        for query in queries:
-            query.awaitTermination()
+        run_together(queries)
         if args.table:
             ingest.register_output(spark, args.table, args.output)
 

@@ -32,6 +32,14 @@ def strict_iso_date(col: Column | str) -> Column:
     return F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def sale_day(col: Column | str) -> Column:
+    """Parse ``yyyy-MM-dd`` or ``MM/dd/yyyy`` after trimming; NULL for anything
+    else, impossible dates included."""
+    text = strip_edges(col)
+    month_first = F.when(F.length(text) == 10, F.try_to_date(text, "MM/dd/yyyy"))
+    return F.coalesce(strict_iso_date(text), month_first)
+
+
 def first_of_month(year: Column | str, month: Column | str) -> Column:
     """First day of ``year``-``month`` as a DATE; NULL when either part is NULL or
     the month is outside 1-12."""

@@ -38,3 +38,27 @@ def announced_grid_files(events: DataFrame, pattern: str) -> DataFrame:
         .select(F.col("object_key").alias("path"))
         .distinct()
     )
+
+
+def reconcile_uploads(events: DataFrame, files: DataFrame) -> DataFrame:
+    """Whether each announced or loaded file is both.
+
+    ``files`` has one row per loaded row, with its file as ``object_key``. The
+    latest event of a key (greatest time, then id) says whether the object
+    should be there. Events and rows meet in one aggregation that combines
+    before the shuffle, so a file with very many rows costs one row per task.
+    """
+    announced = events.select(
+        "object_key", F.struct("event_time", "event_id", "event_name").alias("event"), F.lit(0).alias("rows")
+    )
+    known = announced.unionByName(files.select("object_key", F.lit(1).alias("rows")), allowMissingColumns=True)
+    state = known.groupBy("object_key").agg(F.max("event").alias("last"), F.sum("rows").alias("rows_loaded"))
+    loaded = F.col("rows_loaded") > 0
+    status = (
+        F.when(F.col("last").isNull(), "not_announced")
+        .when(F.col("last.event_name").startswith("ObjectCreated"), F.when(loaded, "loaded").otherwise("not_loaded"))
+        .otherwise(F.when(loaded, "removed_but_loaded").otherwise("removed"))
+    )
+    return state.select(
+        "object_key", F.col("last.event_time").alias("last_event_time"), "rows_loaded", status.alias("status")
+    )

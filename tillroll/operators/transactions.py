@@ -6,10 +6,10 @@ aggregation, so a hot product or category is collapsed before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_in_path, first_of_month, strict_iso_date
+from tillroll.functions.dates import date_in_path, first_of_month, sale_day, strict_iso_date
 from tillroll.functions.numbers import exact_sum
 from tillroll.operators.common import keep_where, union_by_name
 
@@ -116,17 +116,62 @@ def unplaced_rows(txns: DataFrame) -> DataFrame:
 SPELLING_SPACE_CHARS = " \t\n\r\f\u000b\u00a0"
 
 
+def one_spelling(category: Column | str) -> Column:
+    """The category without outer spaces, in lower case."""
+    c = F.col(category) if isinstance(category, str) else category
+    return F.lower(F.trim(c, F.lit(SPELLING_SPACE_CHARS)))
+
+
+def clean_sales(txns: DataFrame) -> DataFrame:
+    """Each sale once, with one spelling per category (NULL if blank), a real
+    date and its revenue. No sale is left out for a value that is missing."""
+    return drop_exact_repeats(txns).select(
+        "id",
+        "product",
+        F.nullif(one_spelling("category"), F.lit("")).alias("category"),
+        "quantity",
+        "unit_price",
+        sale_day("sale_date").alias("sale_date"),
+        (F.col("quantity") * F.col("unit_price")).alias("revenue"),
+        "source_file",
+    )
+
+
+def product_ranking(sales: DataFrame) -> DataFrame:
+    """Every product's quantity and revenue within its year and category, its
+    rank by revenue (equal revenues share one) and its share of the total.
+
+    ``sales`` are clean sales; those without a date or a revenue do not count.
+    They are summed per product before the window, which holds products only.
+    """
+    products = (
+        sales.where(F.col("sale_date").isNotNull() & F.col("revenue").isNotNull())
+        .groupBy(F.year("sale_date").alias("year"), "category", "product")
+        .agg(F.sum("quantity").alias("quantity"), F.round(exact_sum("revenue"), 2).alias("revenue"))
+    )
+    group = Window.partitionBy("year", "category")
+    total = F.sum(F.col("revenue").cast("decimal(38,2)")).over(group).cast("double")
+    return products.select(
+        "year",
+        "category",
+        "product",
+        "quantity",
+        "revenue",
+        F.rank().over(group.orderBy(F.col("revenue").desc())).cast("long").alias("revenue_rank"),
+        F.try_divide("revenue", F.nullif(total, F.lit(0.0))).alias("revenue_share"),
+    )
+
+
 def category_spellings(txns: DataFrame) -> DataFrame:
     """Category texts that share a canonical form (trimmed of white space and
     no-break spaces, lower case) with other texts: one row per text with its
     canonical form, rows, and how many texts share the form. NULL categories
     are left out."""
-    canonical = F.lower(F.trim(F.col("category"), F.lit(SPELLING_SPACE_CHARS)))
     texts = (
         txns.filter(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("canonical", canonical)
+        .withColumn("canonical", one_spelling("category"))
     )
     variants = texts.groupBy("canonical").agg(F.count(F.lit(1)).alias("spellings"))
     return (

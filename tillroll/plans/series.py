@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import grid, growth, series
+from tillroll.operators import forecast, grid, growth, series
 from tillroll.operators.common import union_by_name
 from tillroll.schemas import CURATED_PARTITION_COLUMNS, CURATED_SERIES_DDL
 from tillroll.session import fresh_dir
@@ -120,7 +120,9 @@ def curated_location(spark: SparkSession, name: str = "curated") -> str:
     return fresh_dir(spark, f"series/{name}")
 
 
-def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str) -> DataFrame:
+def _run_into_table(
+    spark: SparkSession, lines: DataFrame, table: str, name: str, allow_partial_year: bool = False
+) -> DataFrame:
     """Run the series job into a fresh folder, then point ``table`` at it.
 
     The table changes only after rows were written, so a run without usable
@@ -129,7 +131,7 @@ def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str
     stay where they are.
     """
     location = curated_location(spark, name)
-    run = run_series_job(spark, lines, location, table=None)
+    run = run_series_job(spark, lines, location, table=None, allow_partial_year=allow_partial_year)
     try:
         catalog.ensure_database(spark, table.split(".")[0])
         if run.rows_written:
@@ -140,7 +142,8 @@ def _run_into_table(spark: SparkSession, lines: DataFrame, table: str, name: str
     except Exception as err:
         log.warning("could not register %s: %s", table, err)
         written = spark.read.schema(CURATED_SERIES_DDL)
-        return (written.parquet(location) if run.rows_written else spark.createDataFrame([], CURATED_SERIES_DDL)).select(*CURATED_COLUMNS)
+        rows = written.parquet(location) if run.rows_written else spark.createDataFrame([], CURATED_SERIES_DDL)
+        return rows.select(*CURATED_COLUMNS)
 
 
 def _refresh_curated(spark: SparkSession, data_dir: str) -> str:
@@ -282,6 +285,39 @@ VIEW_SQL = {
 }
 
 
+# Sales from January to each month against the same months a year earlier. Only
+# months present in both years count.
+YEAR_TO_DATE_SQL = """
+    SELECT *, """ + GROWTH_SQL.format(now="ytd_sales", prior="prior_ytd_sales") + """ AS ytd_growth_pct
+    FROM (
+        SELECT year, month, category, CAST(count(year_ago) OVER so_far AS INT) AS months_compared,
+            sum(if(year_ago IS NULL, NULL, sales)) OVER so_far AS ytd_sales, sum(year_ago) OVER so_far AS prior_ytd_sales
+        FROM (
+            SELECT *, max(sales) OVER (
+                PARTITION BY category, month ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING
+            ) AS year_ago
+            FROM {table}
+        )
+        WINDOW so_far AS (PARTITION BY category, year ORDER BY month)
+    )"""
+
+
+def series_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named view: sales of the year so far against the same months a year
+    earlier, unfinished years included."""
+    table = f"{SERIES_DATABASE}.retail_sales_partial_years"
+    _run_into_table(spark, grid_lines(spark, data_dir), table, "curated_partial_years", allow_partial_year=True)
+    view = f"{SERIES_DATABASE}.retail_sales_year_to_date"
+    catalog.replace_view(spark, view, YEAR_TO_DATE_SQL.format(table=catalog.quote(table)))
+    return spark.table(view)
+
+
+def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' next twelve months, and the same method tried on its latest
+    twelve known months."""
+    return forecast.forecast_series(curate(grid_lines(spark, data_dir), allow_partial_year=True))
+
+
 def create_series_views(spark: SparkSession, table: str = CURATED_TABLE) -> DataFrame:
     """Create or replace the three named views over ``table`` in its database;
     returns one row per view with its row count."""
@@ -358,3 +394,16 @@ def land_snapshots(lines: DataFrame, landing_root: str, root: str = grid.DEFAULT
 def series_snapshot_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every grid file's text by ingest date and series; report per series."""
     return land_snapshots(grid_lines(spark, data_dir), curated_location(spark, "landing"))
+
+
+def raw_text_table_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw text file of every snapshot, notes included, as one catalog
+    table of lines; per snapshot its files and the lines that the table returns."""
+    table, location = f"{SERIES_DATABASE}.raw_text", curated_location(spark, "raw_text")
+    lines = grid_lines(spark, data_dir).where(F.col("path").rlike(f"^{grid.DEFAULT_ROOT}/ingest_date=[^/]+/"))
+    land_text(lines, location, by=("ingest_date",))
+    catalog.ensure_database(spark, SERIES_DATABASE)
+    spark.sql(f"DROP TABLE IF EXISTS {catalog.quote(table)}")  # it points at an earlier run's folder
+    catalog.discover_text_table(spark, table, location)
+    files = lines.groupBy("ingest_date").agg(F.countDistinct("path").alias("files"))
+    return files.join(spark.table(table).groupBy("ingest_date").agg(F.count(F.lit(1)).alias("lines")), "ingest_date")

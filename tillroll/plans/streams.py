@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.messages import decode, repeated_payloads
-from tillroll.operators.objects import latest_object_state
+from tillroll.operators.objects import latest_object_state, reconcile_uploads
 from tillroll.plans.series import CURATED_COLUMNS, curate, grid_lines
 from tillroll.schemas import MESSAGE_SCHEMA, OBJECT_EVENT_SCHEMA
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming import ingest, merges
-from tillroll.streaming.common import message_file_stream, run_to_end
+from tillroll.streaming.common import run_to_end
 from tillroll.streaming.publish import publish_to_folder
 from tillroll.streaming.upload_refresh import start_upload_refresh
 
@@ -49,6 +49,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ingested(spark, f"{work}/output")
 
 
+def stream_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per reported month in the stream job's table, read by its name; the
+    table is there from the stream's start and follows it."""
+    stream_ingest(spark, data_dir)
+    return spark.table("retail.retail_sales_streaming").groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def stream_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest's side output: dropped messages, raw, in a quarantine folder."""
     work = fresh_dir(spark, "streams/quarantine")
@@ -115,6 +122,13 @@ def object_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_object_state(read_table(spark, data_dir, EVENTS_TABLE))
 
 
+def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that were never loaded, and loaded files that were never announced."""
+    sale_files = read_table(spark, data_dir, "retail_txns").select(F.col("source_file").alias("object_key"))
+    grid_files = grid_lines(spark, data_dir).select(F.col("path").alias("object_key"))
+    return reconcile_uploads(read_table(spark, data_dir, EVENTS_TABLE), sale_files.unionByName(grid_files))
+
+
 def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications read as a stream drive refreshes of the curated table; the
     grid files' content comes from the raw line store."""
@@ -127,8 +141,3 @@ def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return spark.read.parquet(f"{work}/curated").select(*CURATED_COLUMNS)
-
-
-def stream_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages delivered as Parquet files into ``folder``, as a stream."""
-    return message_file_stream(spark, folder)

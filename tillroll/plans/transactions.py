@@ -120,6 +120,26 @@ def transactions_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def write_clean_sales(txns: DataFrame, path: str) -> DataFrame:
+    """Replace the table of clean sales at ``path``, partitioned by sale year and
+    month, and read it back. Months are spread over as many tasks as their size
+    asks for."""
+    cleaned = tx.clean_sales(txns)
+    by_month = cleaned.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+    by_month.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    return txns.sparkSession.read.schema(by_month.schema).parquet(path).select(*cleaned.columns)
+
+
+def transactions_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of clean sales: each sale once, typed, one spelling per category."""
+    return write_clean_sales(sales(spark, data_dir), fresh_dir(spark, "transactions/clean"))
+
+
+def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products ranked by revenue within each category and year."""
+    return tx.product_ranking(tx.clean_sales(sales(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- incremental
 
 

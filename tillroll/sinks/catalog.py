@@ -107,6 +107,26 @@ def discover_table(
     )
 
 
+def discover_text_table(spark: SparkSession, table: str, location: str, partition: str = "ingest_date") -> None:
+    """Keep ``table`` over the text files in the ``<partition>=<date>`` folders of
+    ``location``: a column ``value`` with one row per line, and the date.
+
+    New folders become partitions. Partitions whose folder has vanished are
+    only logged; they stay in the catalog.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote(table)} (value STRING, {partition} DATE) USING text "
+        f"OPTIONS (lineSep '\\n') PARTITIONED BY ({partition}) LOCATION '{location}'"
+    )
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{location}/{partition}=*")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = {status.getPath().getName() for status in found}
+    vanished = sorted({row[0] for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect()} - folders)
+    if vanished:
+        log.warning("partitions of %s without a folder (kept in the catalog): %s", table, vanished)
+    spark.sql(f"MSCK REPAIR TABLE {quote(table)} ADD PARTITIONS")
+
+
 def replace_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace the catalog view ``name``, which outlives the session."""
     spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")

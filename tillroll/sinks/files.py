@@ -40,23 +40,23 @@ def write_partitioned(
     writer.parquet(path)
 
 
-def land_text(lines: DataFrame, root: str) -> None:
-    """Write ``value`` lines as text partitioned by ingest date and category,
-    replacing only the partitions being landed.
+def land_text(lines: DataFrame, root: str, by: Sequence[str] = ("ingest_date", "category")) -> None:
+    """Write ``value`` lines as text partitioned by ``by``, replacing only the
+    partitions being landed.
 
-    Lines keep their order: rows are range-partitioned on (ingest_date,
-    category, path, line_number) and sorted within each task, so a partition
+    Lines keep their order: rows are range-partitioned on the partition
+    columns, path and line number and sorted within each task, so a partition
     is written as one or more part files whose names follow line order. A very
     large file is split across tasks instead of landing on one.
     """
-    ordered = lines.repartitionByRange("ingest_date", "category", "path", "line_number").sortWithinPartitions(
-        "ingest_date", "category", "path", "line_number"
-    )
+    order = [*by, "path", "line_number"]
     (
-        ordered.select("ingest_date", "category", "value")
+        lines.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(*by, "value")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("lineSep", "\n")
-        .partitionBy("ingest_date", "category")
+        .partitionBy(*by)
         .text(root)
     )

@@ -12,7 +12,7 @@ shuffle; a late figure simply lands in its own year/month folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tillroll.operators.messages import RECORD_COLUMNS, kept_records, rejected_messages
 from tillroll.schemas import STREAM_RECORD_DDL
@@ -20,14 +20,37 @@ from tillroll.sinks import catalog
 from tillroll.streaming.common import query_name, run_to_end, start
 
 
+class OutputRegistration(StreamingQueryListener):
+    """Registers the partitions that the query ``name`` has added to ``table``
+    after each batch with input."""
+
+    def __init__(self, spark: SparkSession, table: str, name: str):
+        self.spark, self.table, self.name = spark, table, name
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.name == self.name and event.progress.numInputRows:
+            catalog.register_partitions(self.spark, self.table)
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 def start_ingest(
     spark: SparkSession,
     messages: DataFrame,
     output_path: str,
     checkpoint: str,
     available_now: bool = False,
+    table: str | None = None,
 ) -> StreamingQuery:
-    """Append kept records as Snappy Parquet partitioned by year and month."""
+    """Append kept records as Snappy Parquet partitioned by year and month.
+
+    ``table`` names the output from the start: it can be read at once, and
+    each batch's new partitions are registered while the stream runs.
+    """
     writer = (
         kept_records(messages)
         .writeStream.outputMode("append")
@@ -35,7 +58,11 @@ def start_ingest(
         .option("compression", "snappy")
         .partitionBy("year", "month")
     )
-    return start(writer, query_name("ingest", checkpoint), checkpoint, available_now, output_path, spark)
+    name = query_name("ingest", checkpoint)
+    if table:
+        register_output(spark, table, output_path)
+        spark.streams.addListener(OutputRegistration(spark, table, name))
+    return start(writer, name, checkpoint, available_now, output_path, spark)
 
 
 def start_quarantine(
@@ -69,7 +96,7 @@ def run_ingest_once(
     table: str | None = None,
 ) -> None:
     """Process everything available now, then stop; register ``table`` if named."""
-    run_to_end(start_ingest(spark, messages, output_path, checkpoint, available_now=True))
+    run_to_end(start_ingest(spark, messages, output_path, checkpoint, available_now=True, table=table))
     if table:
         register_output(spark, table, output_path)
 
