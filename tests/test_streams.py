@@ -66,6 +66,16 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tmp_dir):
     assert spark.table("stream_test.retail_sales_streaming").count() == KEPT
 
 
+def test_table_can_be_read_before_the_first_message(spark, tmp_dir):
+    table, out = "stream_test.early", f"{tmp_dir}/out"
+    ingest.register_output(spark, table, out)
+    assert spark.table(table).count() == 0
+    messages(spark).write.parquet(f"{tmp_dir}/source")
+    ingest.run_ingest_once(spark, message_file_stream(spark, f"{tmp_dir}/source"), out, f"{tmp_dir}/ck", table)
+    assert spark.table(table).count() == KEPT
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 4
+
+
 def test_upsert_keeps_latest_and_ignores_replays(spark, tmp_dir):
     newer = '{"year": 2019, "month": 1, "category": "garden_centres", "sales": 319.5, "date": "2019-01-01"}'
     source, table, ck = f"{tmp_dir}/source", f"{tmp_dir}/table", f"{tmp_dir}/ck"

@@ -80,6 +80,8 @@ def start_quarantine(
 def register_output(spark: SparkSession, table: str, output_path: str) -> None:
     """Register the ingest output as a partitioned external table (if absent)
     and pick up new partitions; a failure only warns."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(output_path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)  # before the first batch there is none
     if "." in table:
         catalog.ensure_database(spark, table.split(".")[0])
     catalog.ensure_external_table(
