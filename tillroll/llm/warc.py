@@ -94,29 +94,22 @@ HEADER = {name: re.compile(rb"(?im)^" + name.encode() + rb":[ \t]*([^\r\n]*)") f
 )}
 
 
-def _pieces(keep_text: bool):
-    """Numbers the pieces between magic strings within each file split."""
-
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, number = None, 0
-        for batch in batches:
-            numbers, heads, lengths = [], [], []
-            for file, start, value in zip(batch["file"], batch["start"], batch["value"], strict=True):
-                number = number + 1 if (file, start) == split else 0
-                split = (file, start)
-                numbers.append(number)
-                if not keep_text:
-                    end = value.find(b"\r\n\r\n")
-                    length = HEADER["Content-Length"].search(value, 0, end) if end > 0 and value[1:3] == b"\r\n" else None
-                    valid = length is not None and length[1].strip().isdigit()
-                    heads.append(end + 4 if valid else None)
-                    lengths.append(int(length[1]) if valid else None)
-            batch = batch.assign(number=numbers)
-            if not keep_text:
-                batch = batch.assign(size=batch["value"].map(len), head=heads, length=lengths).drop(columns="value")
-            yield batch
-
-    return rows
+def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Numbers the pieces between magic strings within each file split, and
+    reads the length of the record that each seems to start."""
+    split, number = None, 0
+    for batch in batches:
+        numbers, heads, lengths = [], [], []
+        for file, start, value in zip(batch["file"], batch["start"], batch["value"], strict=True):
+            number = number + 1 if (file, start) == split else 0
+            split = (file, start)
+            numbers.append(number)
+            end = value.find(b"\r\n\r\n")
+            length = HEADER["Content-Length"].search(value, 0, end) if end > 0 and value[1:3] == b"\r\n" else None
+            valid = length is not None and length[1].strip().isdigit()
+            heads.append(end + 4 if valid else None)
+            lengths.append(int(length[1]) if valid else None)
+        yield batch.assign(number=numbers, size=batch["value"].map(len), head=heads, length=lengths)
 
 
 def true_records(starts: np.ndarray, successors: np.ndarray) -> np.ndarray:
@@ -172,11 +165,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), F.col("value").cast("binary"))
     )
     places = "file string, start bigint, number int"
-    candidates = pieces.mapInPandas(_pieces(False), f"{places}, size bigint, head bigint, length bigint")
-    owners = candidates.groupBy("file").applyInPandas(_owners, f"{places}, owner int, part int, parts int")
-    owners = staged(owners, "records")
-    texts = pieces.mapInPandas(_pieces(True), f"file string, start bigint, value binary, number int")
-    owned = texts.join(owners, ["file", "start", "number"])
+    # Stored, as a second reading could split the files at other places.
+    pieces = staged(pieces.mapInPandas(_numbered, f"{places}, value binary, size bigint, head bigint, length bigint"), "pieces")
+    owners = pieces.drop("value").groupBy("file").applyInPandas(_owners, f"{places}, owner int, part int, parts int")
+    owned = pieces.select("file", "start", "number", "value").join(owners, ["file", "start", "number"])
     # Only a payload that holds the magic string itself comes in several pieces.
     parts = F.transform(F.array_sort(F.collect_list(F.struct("part", "value"))), lambda p: p["value"])
     joined = F.aggregate(
