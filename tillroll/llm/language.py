@@ -24,6 +24,7 @@ LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 BINS = 1 << 14
 CHARS_AT_ONCE = 1 << 20
+TEXTS_AT_ONCE = 64
 UNKNOWN = "und"
 
 
@@ -56,16 +57,16 @@ class LanguageModel:
 
     def scores(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Regression output for each text and language, and whether the text
-        has letters."""
+        has letters. Texts are multiplied with the weights in blocks."""
         out = np.zeros((len(texts), len(self.languages)), np.float32)
         known = np.zeros(len(texts), bool)
-        for row, text in enumerate(texts):
-            seen = grams(text)
-            known[row] = seen[0].any()
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            block = slice(start, start + TEXTS_AT_ONCE)
+            seen = np.stack([grams(text) for text in texts.iloc[block]])
+            known[block] = seen[:, 0].any(1)
             for n in range(LONGEST):
-                own = np.flatnonzero(seen[n])
-                if len(own):
-                    out[row] += np.full(len(own), len(own) ** -0.5, np.float32) @ self.weights[n][own]
+                size = np.sqrt(np.maximum(seen[:, n].sum(1, keepdims=True), 1))
+                out[block] += seen[:, n].astype(np.float32) @ self.weights[n] / size
         return out, known
 
 

@@ -139,7 +139,6 @@ def plan_copies(
     done = []
     while True:
         last = buckets == 1
-
         met = staged(planned.groupBy("source", "bucket").applyInPandas(_meeting(f"{seed} {len(done)}", last), planned.schema), "copies")
         done.append(met.where("part in (0, 1)"))
         if last:
