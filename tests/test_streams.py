@@ -66,6 +66,15 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tmp_dir):
     assert spark.table("stream_test.retail_sales_streaming").count() == KEPT
 
 
+def test_ingest_gathers_each_month_of_a_batch(spark, tmp_dir):
+    source, out = f"{tmp_dir}/source", f"{tmp_dir}/out"
+    for part in range(4):
+        messages(spark, PAYLOADS[:2], partition=part).coalesce(1).write.mode("append").parquet(source)
+    run_to_end(ingest.start_ingest(spark, message_file_stream(spark, source), out, f"{tmp_dir}/ck", available_now=True))
+    result = ingest.read_ingested(spark, out)
+    assert result.count() == 8 and len(result.inputFiles()) == 2
+
+
 def test_table_can_be_read_before_the_first_message(spark, tmp_dir):
     table, out = "stream_test.early", f"{tmp_dir}/out"
     ingest.register_output(spark, table, out)

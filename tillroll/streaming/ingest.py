@@ -5,8 +5,8 @@ quarantine dataset of their own.
 Both outputs use Spark's file sink, whose commit log makes every micro-batch
 land exactly once even when a batch is retried or the job restarts. The two
 queries read the same source with separate checkpoints, so either can be
-replayed alone. The job is stateless: no watermark, no aggregation, no
-shuffle; a late figure simply lands in its own year/month folder.
+replayed alone. The job is stateless: no watermark, no aggregation; a late
+figure simply lands in its own year/month folder.
 """
 
 from __future__ import annotations
@@ -48,11 +48,15 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append kept records as Snappy Parquet partitioned by year and month.
 
+    Each batch is rebalanced by month before it is written: a month lands in
+    few files, and adaptive execution splits one that is too large for a task.
+
     ``table`` names the output from the start: it can be read at once, and
     each batch's new partitions are registered while the stream runs.
     """
     writer = (
         kept_records(messages)
+        .hint("rebalance", "year", "month")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("compression", "snappy")
