@@ -206,6 +206,12 @@ def test_series_job_from_files_and_catalog(spark, tmp_dir):
     assert spark.read.parquet(out).count() == 33  # untouched
 
 
+def test_job_over_an_unfinished_year_alone(spark, tmp_dir):
+    lines = fixture_lines(spark).filter(F.trim("value").startswith("2024"))
+    assert run_series_job(spark, lines, f"{tmp_dir}/full", table=None).rows_written == 0
+    assert run_series_job(spark, lines, f"{tmp_dir}/partial", table=None, allow_partial_year=True).rows_written == 2
+
+
 def test_schema_discovery_adds_columns_and_keeps_removed(spark, tmp_dir):
     out = f"{tmp_dir}/curated"
     curate(fixture_lines(spark)).write.partitionBy("year", "month").parquet(out)

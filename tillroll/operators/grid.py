@@ -170,14 +170,17 @@ def cell_rejects(lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DE
     )
 
 
-def file_counts(lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Per grid file: year lines and candidate monthly rows (before deduplication).
+def file_counts(
+    lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS, min_tokens: int = 13
+) -> DataFrame:
+    """Per grid file: year lines of at least ``min_tokens`` tokens and candidate
+    monthly rows (before deduplication).
 
     Candidates are counted per line with an array filter, so this is a single
     pass and one partially aggregated shuffle on the path.
     """
     files = with_grid_file(lines, root).withColumn("tokens", whitespace_tokens("value"))
-    year_line = is_year_line(F.col("tokens"))
+    year_line = is_year_line(F.col("tokens"), min_tokens)
     year = F.get(F.col("tokens"), 0).try_cast("int")
     per_line = F.size(
         F.filter(month_tokens(F.col("tokens")), lambda t: is_candidate(year, decimal_or_null(t), bounds))

@@ -46,8 +46,12 @@ def curate(
     bounds: grid.Bounds = grid.DEFAULT_BOUNDS,
 ) -> DataFrame:
     """Curated rows (lazy): newest revision of every monthly figure."""
-    min_tokens = 2 if allow_partial_year else 13
-    return series.curated_rows(series.latest_revision(grid.candidates(lines, root, min_tokens, bounds)))
+    return series.curated_rows(series.latest_revision(grid.candidates(lines, root, _least_tokens(allow_partial_year), bounds)))
+
+
+def _least_tokens(allow_partial_year: bool) -> int:
+    """Tokens that a year line needs: the year and one month, or all twelve."""
+    return 2 if allow_partial_year else 13
 
 
 # ---------------------------------------------------------------- the job
@@ -81,7 +85,7 @@ def run_series_job(
       year and month, the database and external table are created if absent
       and partitions are registered; a catalog failure only warns.
     """
-    counts = grid.file_counts(lines, root, bounds)
+    counts = grid.file_counts(lines, root, bounds, _least_tokens(allow_partial_year))
     write_parquet_replace(counts, f"{curated_root}_file_counts")
     audit = spark.read.parquet(f"{curated_root}_file_counts")
     summary = audit.agg(
@@ -92,11 +96,11 @@ def run_series_job(
              summary["files"], summary["rows"], summary["empty_files"])
     log.info("rows of each file: %s_file_counts", curated_root)
 
-    curated = curate(lines, root, allow_partial_year, bounds).checkpoint(eager=True)
-    if curated.isEmpty():
+    if not summary["rows"]:
         log.warning("no usable grid rows; %s left untouched", curated_root)
         return SeriesRun(int(summary["files"] or 0), 0, None)
 
+    curated = curate(lines, root, allow_partial_year, bounds)
     written = Observation("written")
     write_partitioned(curated.observe(written, F.count(F.lit(1)).alias("rows")), curated_root, CURATED_PARTITION_COLUMNS)
     rows_written = int(written.get["rows"])
