@@ -254,6 +254,21 @@ def test_main_text_follows_the_host(spark):
     assert got == {0: whole, 1: whole, 2: whole, 3: "other page entirely", 4: "", 5: "", 6: "cut off he", 7: "plain <text"}
 
 
+def main_text_of(html):
+    page = html_text.Page(html)
+    return page.text(page.paths[page.best()])
+
+
+def test_main_text_keeps_all_of_an_article():
+    blocks = f"<h1>Title</h1><p>Lead</p><div class='body'>{'long ' * 60}</div><div class='more'>{'more ' * 30}</div>"
+    whole = " ".join(["Title Lead", *["long"] * 60, *["more"] * 30])
+    for tag in ("article", "div", "section", "main"):
+        page = f"<body><div><a>Home</a> | <a>News</a></div><{tag}>{blocks}</{tag}></body>"
+        assert main_text_of(page) == whole
+    apart = f"<body><div><a>Home</a></div><div><h1><a>Title</a></h1></div><div>{'long ' * 60}</div><div>{'more ' * 30}</div></body>"
+    assert main_text_of(apart) == whole.replace("Lead ", "")
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with this from have", "de": "der und nicht mit das von werden ist", "fr": "le la et que dans pour est une"}
     draw = random.Random(6)

@@ -1,8 +1,9 @@
 """Main text of web pages, found with the help of the other pages of a host.
 
-Pages of one host share their layout. Each page names the container that holds
-its text, as a path of tags and classes; the host's most named path wins, and
-every page of the host is read again inside that container.
+Text that nothing marks as surroundings is main text. Lists of links are menus
+outside of the container that holds the main text and belong to it inside.
+Pages of one host share their layout: each page names that container, as a path
+of tags and classes, and the host's most named path wins.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ INLINE = frozenset(
     "strike strong sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("body main article section div td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag of the key ends an open element of these names.
 IMPLIED_END = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
@@ -70,10 +72,12 @@ class Page(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, its container, whether its text is left out
         self.paths = [""]
         self.parents = [-1]
-        self.texts: list[tuple[int, str, bool]] = []  # container, text, whether it is a link's
+        self.articles: set[int] = set()  # containers that are article or main elements
+        self.texts: list[tuple[int, str, bool]] = []  # container, text, whether it is a link's and no heading's
         self.links = 0
         self.feed(_without_open_end(html))
         self.close()
+        self.own, self.held = self._lengths()
 
     def _state(self) -> tuple[int, bool]:
         return self.open[-1][1:] if self.open else (0, False)
@@ -107,6 +111,8 @@ class Page(HTMLParser):
             self.paths.append(f"{self.paths[container]}/{tag}{'.' if classes else ''}{classes}")
             self.parents.append(container)
             container = len(self.paths) - 1
+            if tag in ("article", "main"):
+                self.articles.add(container)
         self.links += tag == "a"
         self.open.append((tag, container, left_out))
 
@@ -120,28 +126,52 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         container, left_out = self._state()
         if not left_out:
-            self.texts.append((container, data, self.links > 0))
+            linked = self.links > 0 and not any(tag in HEADINGS for tag, _, _ in self.open)
+            self.texts.append((container, data, linked))
 
-    def best(self) -> int:
-        """The innermost container with most of the text outside of links."""
-        held = [0] * len(self.paths)
+    def _lengths(self) -> tuple[list[int], list[int]]:
+        """Length of the text outside of links: each container's own, and with
+        that of the containers in it."""
+        own = [0] * len(self.paths)
         for container, text, linked in self.texts:
-            if not linked:
-                held[container] += len(text.strip())
+            if not linked and any(map(str.isalnum, text)):
+                own[container] += len(text.strip())
+        held = own.copy()
         for i in range(len(held) - 1, 0, -1):
             held[self.parents[i]] += held[i]
+        return own, held
+
+    def best(self) -> int:
+        """The container of the main text. The way down follows most of the text
+        and ends at an article, or where a container has text of its own."""
         best = 0
-        for i in range(1, len(held)):
-            if self.parents[i] == best and 2 * held[i] > held[0]:
+        for i in range(1, len(self.held)):
+            if self.own[best] or best in self.articles:
+                break
+            if self.parents[i] == best and 2 * self.held[i] > self.held[0]:
                 best = i
         return best
 
     def text(self, path: str) -> str:
-        """Text of all containers with this path, blocks joined by one space."""
-        inside = [False] * len(self.paths)
-        for i, own in enumerate(self.paths):
-            inside[i] = own == path or (i > 0 and inside[self.parents[i]])
-        return " ".join("".join(text for container, text, _ in self.texts if inside[container]).split())
+        """Text of the page, blocks joined by one space, without what holds only
+        links outside of the containers with this path. Empty if there is none."""
+        named = [i for i, own in enumerate(self.paths) if own == path]
+        if not named:
+            return ""
+        inside, above = [False] * len(self.paths), [False] * len(self.paths)
+        for i in [i for i in named if self.held[i]] or named:
+            inside[i] = True
+        for i in range(1, len(self.paths)):
+            inside[i] |= inside[self.parents[i]]
+        for i in range(len(self.paths) - 1, 0, -1):
+            above[self.parents[i]] |= (inside[i] or above[i]) and not inside[self.parents[i]]
+        kept = inside.copy()
+        for i, parent in enumerate(self.parents):
+            if above[i]:
+                kept[i] = self.own[i] > 0
+            elif not inside[i]:
+                kept[i] = self.held[i] > 0 if above[parent] else kept[parent]
+        return " ".join("".join(text for container, text, _ in self.texts if kept[container]).split())
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -173,9 +203,10 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
     styles, comments and markup are left out. Character references are decoded,
     white space within a block becomes one space, and blocks are joined by one
-    space. A page that has no container with its host's path, or less than half
-    of its text in there, is read by its own best container. Null and empty
-    pages have an empty text; pages without a host vote together.
+    space. Lists of links are left out too where they stand outside of the
+    container that the host's pages agree on, or of the page's own if it has
+    none with that path. All other text is kept. Null and empty pages have an
+    empty text; pages without a host vote together.
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     votes = hosted.mapInPandas(_votes, "host string, path string").groupBy("host", "path").count()
