@@ -269,6 +269,17 @@ def test_main_text_keeps_all_of_an_article():
     assert main_text_of(apart) == whole.replace("Lead ", "")
 
 
+def test_main_text_keeps_wrappers_and_sections_named_like_surroundings():
+    sections = "<section id='related-work'><h2>Related</h2><p>Work</p></section><h2 id='search-methods'>Search</h2><p>Ways</p>"
+    around = "<div class='ad'>Buy</div><div class='cookie-notice'>Cookies</div><div id='sidebar-left'>Side</div>"
+    comments = f"<div id='comments' class='comments-area'><article class='comment'>{'No! ' * 90}</article></div>"
+    for wrapper in ("class='content-sidebar-wrap'", "class='with-sidebar'", "class='no-comments'", "id='search'"):
+        for tag in ("article", "div"):
+            page = f"<body class='no-comments'>{around}<div {wrapper}><{tag}><h1>Title</h1>{sections}</{tag}>{around}</div>{comments}</body>"
+            assert main_text_of(page) == "Title Related Work Search Ways"
+    assert main_text_of(f"<body>{around}<div class='content-sidebar-wrap'><p>{'word ' * 40}</p></div></body>") == " ".join(["word"] * 40)
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with this from have", "de": "der und nicht mit das von werden ist", "fr": "le la et que dans pour est une"}
     draw = random.Random(6)

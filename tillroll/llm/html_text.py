@@ -29,9 +29,18 @@ SURROUNDING = frozenset(
     "ad ads advert advertisement adverts banner sponsor sponsored promo promotion menu nav navbar navigation sidebar "
     "breadcrumb breadcrumbs footer cookie cookies consent gdpr notice notices alert popup modal overlay newsletter "
     "subscribe signup login social share sharing related recommended recommendations comment comments disqus respond "
-    "replies toolbar pagination pager widget masthead complementary contentinfo search".split()
+    "replies toolbar pagination pager widget masthead complementary contentinfo search copyright".split()
 )
 COMMENTS = frozenset("comment comments disqus respond replies".split())
+# Words beside them that only say where or what kind of box it is.
+LAYOUT = frozenset(
+    "area articles bar block body bottom box button buttons container content form group holder inner item items js left "
+    "link links list main outer page panel posts primary right secondary section site slot stories top unit wrap wrapper".split()
+)
+# Words of names that tell what a page has, such as "no-comments".
+STATES = frozenset("no not with without has have is open closed enabled disabled category tag".split())
+# How surely names mark an element as surroundings.
+PERHAPS, LIKELY, SURE = 1, 2, 3
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small span "
@@ -50,10 +59,31 @@ OPEN_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 def _surrounds(tag: str, attrs: dict[str, str | None], inside_article: bool) -> bool:
     if tag in SKIPPED or (tag == "header" and not inside_article):
         return True
-    if "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", ""):
-        return True
-    names = set(WORD.findall(" ".join(filter(None, (attrs.get("class"), attrs.get("id"), attrs.get("role")))).lower()))
-    return bool(names & (COMMENTS if tag in ("html", "body", "main", "article") else SURROUNDING))
+    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or "display:none" in (attrs.get("style") or "").replace(" ", "")
+
+
+def _mark(tag: str, attrs: dict[str, str | None], inside_article: bool) -> int:
+    """How surely class, role and id mark an element as surroundings, 0 if not at
+    all. Ids of sections, and of all elements in an article, name their topic:
+    there only those of comments count."""
+    if tag in HEADINGS or tag in ("html", "body"):
+        return 0
+    names = [(name, False) for key in ("class", "role") for name in (attrs.get(key) or "").lower().split()]
+    if attrs.get("id"):
+        names.append((attrs["id"].lower(), True))
+    mark = 0
+    for name, is_id in names:
+        words = set(WORD.findall(name))
+        topical = tag in ("main", "article") or (is_id and (inside_article or tag == "section"))
+        if not inside_article and (name == "site-header" or (is_id and name == "header")):
+            mark = SURE
+        if not words & (COMMENTS if topical else SURROUNDING) or words & STATES:
+            continue
+        if words <= SURROUNDING | LAYOUT:
+            mark = max(mark, SURE if len(words) == 1 or words & COMMENTS else LIKELY)
+        elif not is_id:
+            mark = max(mark, PERHAPS)
+    return mark
 
 
 def _without_open_end(html: str) -> str:
@@ -73,11 +103,13 @@ class Page(HTMLParser):
         self.paths = [""]
         self.parents = [-1]
         self.articles: set[int] = set()  # containers that are article or main elements
+        self.marks: dict[int, int] = {}  # how surely a container is surroundings
+        self.first: dict[str, int] = {}  # containers of the first article, main and h1
         self.texts: list[tuple[int, str, bool]] = []  # container, text, whether it is a link's and no heading's
         self.links = 0
         self.feed(_without_open_end(html))
         self.close()
-        self.own, self.held = self._lengths()
+        self._measure()
 
     def _state(self) -> tuple[int, bool]:
         return self.open[-1][1:] if self.open else (0, False)
@@ -105,14 +137,20 @@ class Page(HTMLParser):
             self._pop(IMPLIED_END[tag], ("ul", "ol", "dl", "table"))
         container, left_out = self._state()
         attrs = dict(attributes)
-        left_out = left_out or _surrounds(tag, attrs, any(t in ("article", "main") for t, _, _ in self.open))
-        if tag in CONTAINERS and not left_out:
+        inside_article = any(t in ("article", "main") for t, _, _ in self.open)
+        left_out = left_out or _surrounds(tag, attrs, inside_article)
+        mark = 0 if left_out or not attrs else _mark(tag, attrs, inside_article)
+        if mark or (tag in CONTAINERS and not left_out):
             classes = ".".join(sorted(re.sub(r"\d+", "0", c) for c in (attrs.get("class") or "").split()))
             self.paths.append(f"{self.paths[container]}/{tag}{'.' if classes else ''}{classes}")
             self.parents.append(container)
             container = len(self.paths) - 1
             if tag in ("article", "main"):
                 self.articles.add(container)
+            if mark:
+                self.marks[container] = mark
+        if tag in ("article", "main", "h1") and not left_out and not mark:
+            self.first.setdefault(tag, container)
         self.links += tag == "a"
         self.open.append((tag, container, left_out))
 
@@ -129,17 +167,37 @@ class Page(HTMLParser):
             linked = self.links > 0 and not any(tag in HEADINGS for tag, _, _ in self.open)
             self.texts.append((container, data, linked))
 
-    def _lengths(self) -> tuple[list[int], list[int]]:
-        """Length of the text outside of links: each container's own, and with
-        that of the containers in it."""
-        own = [0] * len(self.paths)
-        for container, text, linked in self.texts:
-            if not linked and any(map(str.isalnum, text)):
-                own[container] += len(text.strip())
+    def _summed(self, own: list[int]) -> list[int]:
         held = own.copy()
         for i in range(len(held) - 1, 0, -1):
             held[self.parents[i]] += held[i]
-        return own, held
+        return held
+
+    def _measure(self) -> None:
+        """Tell surroundings from wrappers, and take the length of the text outside
+        of links: each container's own, and with that of the containers in it."""
+        own, links = [0] * len(self.paths), [0] * len(self.paths)
+        for container, text, linked in self.texts:
+            if any(map(str.isalnum, text)):
+                (links if linked else own)[container] += len(text.strip())
+        held = self._summed(own)
+        self.gone = [False] * len(self.paths)
+        if self.marks:
+            linked, wrappers = self._summed(links), set()
+            for i in self.first.values():
+                while i >= 0:
+                    wrappers.add(i)
+                    i = self.parents[i]
+            for i in range(1, len(self.paths)):
+                mark = 0 if i in wrappers else self.marks.get(i, 0)
+                if mark == SURE:
+                    surrounds = not held[i] or held[i] < held[0]
+                else:
+                    surrounds = mark > 0 and 2 * held[i] <= held[0] and (mark == LIKELY or linked[i] > held[i])
+                self.gone[i] = self.gone[self.parents[i]] or surrounds
+            own = [0 if gone else n for gone, n in zip(self.gone, own, strict=True)]
+            held = self._summed(own)
+        self.own, self.held = own, held
 
     def best(self) -> int:
         """The container of the main text. The way down follows most of the text
@@ -171,7 +229,7 @@ class Page(HTMLParser):
                 kept[i] = self.own[i] > 0
             elif not inside[i]:
                 kept[i] = self.held[i] > 0 if above[parent] else kept[parent]
-        return " ".join("".join(text for container, text, _ in self.texts if kept[container]).split())
+        return " ".join("".join(text for container, text, _ in self.texts if kept[container] and not self.gone[container]).split())
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,7 +259,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     column of that name.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
-    styles, comments and markup are left out. Character references are decoded,
+    styles, comments and markup are left out. An element whose names call it one
+    of these is a wrapper, and stays, if it holds the page's first article, main
+    or h1 element or most of its text. Character references are decoded,
     white space within a block becomes one space, and blocks are joined by one
     space. Lists of links are left out too where they stand outside of the
     container that the host's pages agree on, or of the page's own if it has
