@@ -280,6 +280,11 @@ def test_main_text_keeps_wrappers_and_sections_named_like_surroundings():
     assert main_text_of(f"<body>{around}<div class='content-sidebar-wrap'><p>{'word ' * 40}</p></div></body>") == " ".join(["word"] * 40)
 
 
+def test_main_text_of_a_page_with_an_open_head():
+    for start in ("<body><article>", "<article>", "<p>", "", "<noscript><img></noscript><body>"):
+        assert main_text_of(f"<html><head><meta charset='utf-8'><title>T</title>{start}Text") == "Text"
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with this from have", "de": "der und nicht mit das von werden ist", "fr": "le la et que dans pour est une"}
     draw = random.Random(6)

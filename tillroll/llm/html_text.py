@@ -52,6 +52,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 IMPLIED_END = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
 }
+# What can stand in a head; anything else ends it, as its end tag may be missing.
+IN_HEAD = frozenset("title meta link style script noscript base template".split())
 WORD = re.compile(r"[a-z]+")
 OPEN_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 
@@ -127,6 +129,8 @@ class Page(HTMLParser):
         self.texts.append((self._state()[0], " ", False))
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or (tag not in IN_HEAD and self.open and self.open[-1][0] == "head"):
+            self._pop(("head",), ())
         if tag not in INLINE:
             self._break()
             if tag != "br":
@@ -162,6 +166,8 @@ class Page(HTMLParser):
             self._break()
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._pop(("head",), ())
         container, left_out = self._state()
         if not left_out:
             linked = self.links > 0 and not any(tag in HEADINGS for tag, _, _ in self.open)
