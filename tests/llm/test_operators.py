@@ -285,6 +285,14 @@ def test_main_text_of_a_page_with_an_open_head():
         assert main_text_of(f"<html><head><meta charset='utf-8'><title>T</title>{start}Text") == "Text"
 
 
+def test_main_text_of_a_wider_page_than_its_host_agrees_on(spark):
+    narrow = "<body><div class='page'><div class='body'>Text of a page</div></div></body>"
+    wide = "<body><div class='page'><p>First half</p><div><a>Sources</a></div><div class='body'>The longer second half</div></div></body>"
+    pages = [(i, "http://h.example", narrow) for i in range(3)] + [(3, "http://h.example", wide)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Text of a page" and got[3] == "First half Sources The longer second half"
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with this from have", "de": "der und nicht mit das von werden ist", "fr": "le la et que dans pour est une"}
     draw = random.Random(6)

@@ -238,6 +238,15 @@ class Page(HTMLParser):
         return " ".join("".join(text for container, text, _ in self.texts if kept[container] and not self.gone[container]).split())
 
 
+    def main_text(self, agreed: str | None) -> str:
+        """Text by the host's path if the container there holds the page's own
+        container of the main text, and by the page's own otherwise."""
+        own = i = self.best()
+        while i >= 0 and self.paths[i] != agreed:
+            i = self.parents[i]
+        return self.text(self.paths[i if i >= 0 else own])
+
+
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         pages = [Page(html or "") for html in batch["html"]]
@@ -246,12 +255,7 @@ def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 @F.pandas_udf(StringType())
 def _main_text(html: pd.Series, path: pd.Series) -> pd.Series:
-    texts = []
-    for source, agreed in zip(html, path, strict=True):
-        page = Page(source or "")
-        own = page.text(page.paths[page.best()])
-        text = page.text(agreed) if agreed is not None else own
-        texts.append(text if 2 * len(text) > len(own) else own)
+    texts = [Page(source or "").main_text(agreed) for source, agreed in zip(html, path, strict=True)]
     return pd.Series(texts, dtype="object")
 
 
@@ -270,9 +274,9 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     or h1 element or most of its text. Character references are decoded,
     white space within a block becomes one space, and blocks are joined by one
     space. Lists of links are left out too where they stand outside of the
-    container that the host's pages agree on, or of the page's own if it has
-    none with that path. All other text is kept. Null and empty pages have an
-    empty text; pages without a host vote together.
+    container that the host's pages agree on, or of the page's own if that one
+    doesn't hold it. All other text is kept. Null and empty pages have an empty
+    text; pages without a host vote together.
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
     votes = hosted.mapInPandas(_votes, "host string, path string").groupBy("host", "path").count()
