@@ -304,6 +304,13 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.lang_score <= 1 for r in told)
 
 
+def test_languages_learn_from_different_texts_however_many_copies(spark):
+    different = [(f"text {chr(97 + i % 26)}{chr(97 + i // 26)}", lang) for lang in ("en", "de") for i in range(60)]
+    rows = different + [("one text", "de")] * 3000 + [("123", "en")] * 3000
+    sample = language.sample_texts(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=100)
+    assert sample.groupby("lang").size().to_dict() == {"en": 60, "de": 61}
+
+
 def test_language_of_odd_rows(odd):
     told = {r.doc_id: r.lang_pred for r in language.with_language(odd, language.fit_languages(odd)).collect()}
     assert {i for i, lang in told.items() if lang == "und"} == {1, 2, 3, 10}

@@ -85,6 +85,23 @@ def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def sample_texts(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts_per_language: int = 300) -> pd.DataFrame:
+    """About ``texts_per_language`` different texts with letters of each language,
+    as ``(lang, place, grams)`` in the order of a hash of the text."""
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+    share = rows.groupBy("lang").agg((texts_per_language / F.approx_count_distinct(F.xxhash64("text"))).alias("share"))
+    share = staged(share, "languages")
+    place = F.xxhash64("text", F.lit("sample")) / 2.0**64 + 0.5
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([np.packbits(grams(t), axis=1).tobytes() for t in texts], dtype="object")
+
+    picked = rows.join(share, "lang").where(place < F.col("share")).select("lang", "text").distinct()
+    sample = picked.select("lang", place.alias("place"), packed("text").alias("grams")).toPandas()
+    return sample[sample["grams"].map(any).astype(bool)].sort_values(["lang", "place", "grams"])
+
+
 def fit_languages(
     labelled: DataFrame,
     text_col: str = "text",
@@ -99,17 +116,7 @@ def fit_languages(
     hash of the text, are reduced to their n-grams by the tasks and gathered on
     the driver (8 KB each). Languages count equally, however many rows they have.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
-    share = staged(rows.groupBy("lang").agg((texts_per_language / F.count("*")).alias("share")), "languages")
-    place = F.xxhash64("text", F.lit("sample")) / 2.0**64 + 0.5
-
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(grams(t), axis=1).tobytes() for t in texts], dtype="object")
-
-    picked = rows.join(share, "lang").where(place < F.col("share")).select("lang", "text").distinct()
-    sample = picked.select("lang", packed("text").alias("grams")).toPandas().sort_values(["lang", "grams"])
-    sample = sample[sample["grams"].map(any).astype(bool)]
+    sample = sample_texts(labelled, text_col, lang_col, texts_per_language)
     if sample.empty:
         return None
     languages = sorted(sample["lang"].unique())
