@@ -188,6 +188,13 @@ def hits_by_brute_force(text, items, window=10):
     return len(words), len(hit), sorted(names)
 
 
+def test_one_row_stays_of_near_copies_that_share_or_lack_an_id(spark):
+    one, two = "some words in a row that are the same", "other words which nothing else has here"
+    rows = [(2, one), (1, one), (1, one), (None, one), (None, two), (None, two), (1, "a third text with the id of the first")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (None, two), rows[-1]], key=str)
+
+
 def test_benchmark_hits_match_brute_force(spark):
     draw = random.Random(4)
     text = lambda n: " ".join(draw.choice("ab cd ef gh ij kl".split()) for _ in range(n))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.common import connected_components, staged
+from tillroll.llm.common import connected_components, staged, unused
 
 BITS = 64
 HASHES_AT_ONCE = 1 << 16
@@ -156,9 +156,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Columns stay as they are. Of rows that repeat that id, each is kept; rows
-    with a null id are kept, as nothing tells them apart.
+    Columns stay as they are. Of rows that repeat that id, one is kept, and so is
+    one of a group whose ids are all null. Rows are stored with a number first,
+    which tells them apart.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    copies = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    number = unused(docs, "row_number")
+    numbered = staged(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col(number).alias("number"))
+    groups = near_duplicate_groups(numbered.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words, max_bits)
+    # Numbers are compared, as a null id makes no two rows equal.
+    copies = groups.where(F.col("row.number") != F.col("component_id.number")).select(F.col("row.number").alias(number))
+    return numbered.join(copies, number, "left_anti").select(*[numbered[c] for c in docs.columns])
