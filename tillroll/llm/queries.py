@@ -15,11 +15,13 @@ from tillroll.llm import (
     html_text,
     language,
     mixing,
+    quality,
     sharding,
     simhash,
     token_counts,
     toxicity,
     warc,
+    whitening,
 )
 from tillroll.llm.common import staged
 from tillroll.session import fresh_dir
@@ -131,3 +133,15 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text counts of each document, and whether the quality rules keep it."""
+    judged = quality.judge_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select(F.col("id").alias("doc_id"), *counts, "base_failed", "kept", "severity", "cutoff")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the eight directions of largest variance."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
