@@ -147,11 +147,10 @@ def fit_cutoffs(
     good = labels.where(F.col(label_col) == 1).select(F.col(id_col).alias("id"))
     held = measured.where(~F.col("base_failed")).select("id", "stratum", "severity").join(good, "id")
     rejected = [F.count_if(F.col("severity") > cutoff).alias(f"over_{i}") for i, cutoff in enumerate(CUTOFFS)]
-    counts = held.groupBy("stratum").agg(F.count("*").alias("n_good"), *rejected)
+    counts = staged(held.groupBy("stratum").agg(F.count("*").alias("n_good"), *rejected), "strata")
     trials = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.col(f"over_{i}").alias("n_rejected")) for i, c in enumerate(CUTOFFS)])
-    strata = counts.agg(F.count("*").alias("strata"))
-    tried = counts.select("stratum", "n_good", F.inline(trials)).crossJoin(strata)
-    safe = binomial_tail(F.col("n_rejected"), F.col("n_good"), most_false) <= F.lit(error) / F.col("strata")
+    tried = counts.select("stratum", "n_good", F.inline(trials))
+    safe = binomial_tail(F.col("n_rejected"), F.col("n_good"), most_false) <= error / max(counts.count(), 1)
     so_far = Window.partitionBy("stratum").orderBy(F.desc("cutoff"))
     last = F.when(F.col("safe"), F.struct(-F.col("cutoff"), "n_rejected", "cutoff"))
     return (
