@@ -121,10 +121,14 @@ def test_revision_audits(spark):
 def test_coverage_factors_and_gaps(spark):
     lines = fixture_lines(spark)
     coverage = {(r.ingest_date.isoformat(), r.category): (r.present, r.files)
-                for r in series.series_coverage(grid.discover_files(lines)).collect()}
+                for r in series.series_coverage(grid.discover_files(lines), grid.snapshot_folders(lines)).collect()}
     assert coverage[("2024-01-05", "motor_vehicle")] == (False, 0)
     assert coverage[("2024-02-05", "motor_vehicle")] == (True, 1)
     assert len(coverage) == 2 * 3
+    notes = spark.createDataFrame([("raw/mrts/ingest_date=2024-03-05/notes.md", 1, "late", None)], lines.schema)
+    later = lines.union(notes)
+    missing = series.series_coverage(grid.discover_files(later), grid.snapshot_folders(later)).where("ingest_date = '2024-03-05'")
+    assert [r.present for r in missing.collect()] == [False] * 3
     factors = {(r.year, r.month): r.factor for r in series.seasonal_factors(lines).collect()}
     assert factors[(2022, 12)] == 1.13 and len(factors) == 12
     adjusted = keyed(series.seasonally_adjusted(curate(lines), series.seasonal_factors(lines)))

@@ -55,7 +55,6 @@ CASES = [
     (streams.stream_rejects_quarantine, sql.REJECTED_MESSAGES_SQL),
     (streams.stream_latest_upsert, sql.LATEST_REPORTS_SQL),
     (streams.stream_monthly_totals, sql.MESSAGE_MONTH_TOTALS_SQL),
-    (streams.stream_subscribe_latest, sql.SUBSCRIPTION_START_SQL),
     (transactions.transactions_clean_table, sql.CLEAN_SALES_SQL),
     (transactions.product_sales_ranking, sql.PRODUCT_RANKING_SQL),
     (series.series_year_to_date, sql.YEAR_TO_DATE_SQL),

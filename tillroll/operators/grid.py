@@ -61,6 +61,13 @@ def with_grid_file(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     )
 
 
+def snapshot_folders(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """``ingest_date`` of every snapshot folder, whatever files it holds."""
+    pattern = "^" + re.escape(root.rstrip("/")) + "/ingest_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+    date = F.try_to_date(F.regexp_extract("path", pattern, 1), "yyyy-MM-dd")
+    return lines.where(F.col("path").rlike(pattern)).select(date.alias("ingest_date")).where("ingest_date IS NOT NULL").distinct()
+
+
 def discover_files(lines: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
     """One row per grid file: ``path, ingest_date, category, extension``."""
     return (

@@ -120,16 +120,17 @@ def snapshot_diff(cands: DataFrame) -> DataFrame:
     )
 
 
-def series_coverage(files: DataFrame) -> DataFrame:
+def series_coverage(files: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Per snapshot date and known series: whether the snapshot has a file for
-    it and how many.
+    it and how many. ``snapshots`` has the ``ingest_date`` of every snapshot,
+    also of those without any grid file.
 
     The output is by definition every (snapshot date, series) pair: each known
     series explodes the sorted array of snapshot dates (one entry per
     publication), and the file counts join on the full key.
     """
     counts = files.groupBy("ingest_date", "category").agg(F.count(F.lit(1)).alias("files"))
-    dates = snapshot_dates(files)
+    dates = snapshot_dates(snapshots)
     grid = files.select("category").distinct().select("category", F.explode(dates).alias("ingest_date"))
     return grid.join(counts, ["ingest_date", "category"], "left").select(
         "ingest_date",

@@ -230,7 +230,8 @@ def series_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot and known series: present or missing."""
-    return series.series_coverage(grid.discover_files(grid_lines(spark, data_dir)))
+    lines = grid_lines(spark, data_dir)
+    return series.series_coverage(grid.discover_files(lines), grid.snapshot_folders(lines))
 
 
 def seasonal_factors_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,13 +7,14 @@ would; :func:`tillroll.streaming.common.kafka_stream` is the live source.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.messages import decode, repeated_payloads
 from tillroll.operators.objects import latest_object_state, reconcile_uploads
 from tillroll.plans.series import CURATED_COLUMNS, curate, grid_lines
-from tillroll.schemas import MESSAGE_SCHEMA, OBJECT_EVENT_SCHEMA
+from tillroll.schemas import CURATED_SERIES_DDL, MESSAGE_SCHEMA, OBJECT_EVENT_SCHEMA
 from tillroll.session import fresh_dir
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming import ingest, merges
@@ -99,19 +100,6 @@ def stream_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.select("year", "month", "category", F.col("value").cast("string").alias("value"))
 
 
-def stream_subscribe_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a subscription starting at the latest offsets begins on each topic
-    partition: the next offset after the last stored message, with that
-    message's broker time. A live subscription is
-    :func:`tillroll.streaming.common.kafka_stream` with ``starting_offsets="latest"``."""
-    messages = read_table(spark, data_dir, MESSAGES_TABLE)
-    return messages.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("starting_offset"),
-        F.max("timestamp").alias("last_message_time"),
-        F.count(F.lit(1)).alias("messages_before_start"),
-    )
-
-
 def stream_duplicate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages repeating an earlier message's payload, for producer audits."""
     return repeated_payloads(read_table(spark, data_dir, MESSAGES_TABLE))
@@ -140,4 +128,10 @@ def upload_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
             available_now=True,
         )
     )
-    return spark.read.parquet(f"{work}/curated").select(*CURATED_COLUMNS)
+    try:
+        curated = spark.read.schema(CURATED_SERIES_DDL).parquet(f"{work}/curated")
+    except AnalysisException as err:  # no announced file had usable rows
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        curated = spark.createDataFrame([], CURATED_SERIES_DDL)
+    return curated.select(*CURATED_COLUMNS)

@@ -5,29 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def read_options(url: str, table: str, properties: dict[str, str] | None = None, fetch_size: int = 10_000) -> dict[str, str]:
+    """Options of a read of ``table``; ``properties`` win over the others."""
+    return {"url": url, "dbtable": table, "fetchsize": str(fetch_size), **(properties or {})}
+
+
+def split_options(key: str, lowest: object, highest: object, partitions: int) -> dict[str, str]:
+    """Options that read a table by ranges of ``key`` (a number, date or
+    timestamp) in parallel. Rows outside the bounds, and those without a key,
+    are read too, by the first and last range. Without bounds, as in an empty
+    table, one task reads."""
+    if lowest is None or highest is None or lowest == highest:
+        return {}
+    # The last bound is exclusive when ranges are cut, and whole numbers can't be cut finer than 1.
+    most = int(highest - lowest) + 1 if isinstance(lowest, int) else partitions
+    return {
+        "partitionColumn": key,
+        "lowerBound": str(lowest),
+        "upperBound": str(highest),
+        "numPartitions": str(max(1, min(partitions, most))),
+    }
+
+
 def read_warehouse_table(
     spark: SparkSession,
     url: str,
     table: str,
     properties: dict[str, str] | None = None,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
+    split_by: str | None = None,
+    partitions: int = 16,
+    bounds: tuple | None = None,
 ) -> DataFrame:
-    """Read a warehouse table; with a numeric ``partition_column`` and bounds
-    the read is split into ``num_partitions`` parallel range queries."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", str(lower_bound))
-            .option("upperBound", str(upper_bound))
-            .option("numPartitions", str(num_partitions or 8))
-        )
-    return reader.load()
+    """Read a warehouse table, with ``split_by`` in ``partitions`` parallel range
+    queries on that key. Its ``bounds`` are asked from the database first, which
+    answers from an index or its statistics where it has them."""
+    options = read_options(url, table, properties)
+    if split_by:
+        if bounds is None:
+            asked = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) AS bounds"
+            bounds = tuple(spark.read.format("jdbc").options(**options | {"dbtable": asked}).load().first())
+        options |= split_options(split_by, *bounds, partitions)
+    return spark.read.format("jdbc").options(**options).load()
 
 
 def load_warehouse_table(

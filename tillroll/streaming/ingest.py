@@ -12,6 +12,7 @@ figure simply lands in its own year/month folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from tillroll.operators.messages import RECORD_COLUMNS, kept_records, rejected_messages
@@ -20,6 +21,9 @@ from tillroll.sinks import catalog
 from tillroll.streaming.common import query_name, run_to_end, start
 
 
+PARTITIONS = ("year", "month", "arrived")
+
+
 class OutputRegistration(StreamingQueryListener):
     """Registers the partitions that the query ``name`` has added to ``table``
     after each batch with input."""
@@ -46,7 +50,9 @@ def start_ingest(
     available_now: bool = False,
     table: str | None = None,
 ) -> StreamingQuery:
-    """Append kept records as Snappy Parquet partitioned by year and month.
+    """Append kept records as Snappy Parquet partitioned by year, month and
+    ``arrived``, the time of their batch in milliseconds, by which merges of
+    small files tell old batches from new ones.
 
     Each batch is rebalanced by month before it is written: a month lands in
     few files, and adaptive execution splits one that is too large for a task.
@@ -56,11 +62,12 @@ def start_ingest(
     """
     writer = (
         kept_records(messages)
+        .withColumn("arrived", F.unix_millis(F.current_timestamp()))
         .hint("rebalance", "year", "month")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("compression", "snappy")
-        .partitionBy("year", "month")
+        .partitionBy(*PARTITIONS)
     )
     name = query_name("ingest", checkpoint)
     if table:
@@ -89,7 +96,7 @@ def register_output(spark: SparkSession, table: str, output_path: str) -> None:
     if "." in table:
         catalog.ensure_database(spark, table.split(".")[0])
     catalog.ensure_external_table(
-        spark, table, "category STRING, sales DOUBLE, date STRING, year INT, month INT", output_path, ("year", "month")
+        spark, table, "category STRING, sales DOUBLE, date STRING, year INT, month INT, arrived BIGINT", output_path, PARTITIONS
     )
     catalog.register_partitions(spark, table)
 

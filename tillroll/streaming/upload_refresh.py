@@ -4,10 +4,11 @@ raw grid files.
 Each micro-batch of notifications is reduced to the creation events of
 ``.csv``/``.txt`` files directly in a snapshot folder of the raw root
 (removals, staging copies, temporary uploads and redeliveries drop out). The
-announced paths are recorded per batch (replacing that batch's record, so a
-replay writes the same thing). The years that the new files contain are then
-recomputed from all files announced so far, and only those years' partitions
-are rewritten. Rerunning a batch recomputes the same rows.
+announced paths are recorded per batch with the years they hold (replacing that
+batch's record, so a replay writes the same thing). The years that the files
+hold now, or held when they were announced before, are then recomputed from all
+files announced so far, and only those years' partitions are rewritten. Rerunning
+a batch recomputes the same rows.
 """
 
 from __future__ import annotations
@@ -21,20 +22,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import grid, series
 from tillroll.operators.objects import announced_grid_files
+from tillroll.schemas import CURATED_SERIES_DDL
 from tillroll.sinks.files import write_partitioned
 from tillroll.streaming.common import query_name, start
 
 log = logging.getLogger("tillroll.streaming.upload_refresh")
 
 
-def _announced(spark: SparkSession, ledger: str, up_to_batch: int) -> DataFrame:
+LEDGER_SCHEMA = "path string, years array<int>, batch long"
+
+
+def _ledger(spark: SparkSession, ledger: str, up_to_batch: int) -> DataFrame:
+    """Files announced so far, once for each batch that named them."""
+    try:
+        done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        raise
+    return done.filter(F.col("batch") <= up_to_batch)
+
+
+def _months(spark: SparkSession, curated_root: str, years: list[int]) -> set[tuple[int, int]]:
+    """Months of ``years`` that have rows in the curated table."""
     try:
-        done = spark.read.schema("path string, batch long").parquet(ledger)
+        rows = spark.read.schema(CURATED_SERIES_DDL).parquet(curated_root)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], "path string")
+            return set()
         raise
-    return done.filter(F.col("batch") <= up_to_batch).select("path").distinct()
+    return {tuple(r) for r in rows.where(F.col("year").isin(years)).select("year", "month").distinct().collect()}
 
 
 def _refresh(
@@ -47,26 +64,35 @@ def _refresh(
     root: str,
 ) -> None:
     """Record this batch's announced paths, then rewrite the years their files
-    contain from every file announced so far. A path announced again was
-    uploaded again, so its years are rewritten too."""
+    hold or held from every file announced so far. A path announced again was
+    uploaded again: what it no longer holds leaves the table."""
+    paths = announced.select("path").distinct()
+    held = grid.candidates(lines.join(paths, "path", "left_semi"), root).groupBy("path").agg(F.collect_set("year").alias("years"))
     (
-        announced.select("path").distinct().withColumn("batch", F.lit(batch_id).cast("long"))
+        paths.join(held, "path", "left").withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch")
         .parquet(ledger)
     )
-    new_lines = lines.join(announced.select("path").distinct(), "path", "left_semi")
+    known = _ledger(spark, ledger, batch_id)
+    renewed = known.where(F.col("batch") == batch_id).select("path")
     # Candidate years lie within the accepted year range, so this list is
     # bounded by the range's size however much data arrives.
-    years = [r["year"] for r in grid.candidates(new_lines, root).select("year").distinct().collect()]
+    touched = known.join(renewed, "path", "left_semi").select(F.explode("years").alias("year")).distinct()
+    years = [r["year"] for r in touched.collect()]
     if not years:
-        log.info("batch %d: no new usable grid rows", batch_id)
+        log.info("batch %d: no usable grid rows", batch_id)
         return
-    all_lines = lines.join(_announced(spark, ledger, batch_id), "path", "left_semi")
+    before = _months(spark, curated_root, years)
+    all_lines = lines.join(known.select("path").distinct(), "path", "left_semi")
     cands = grid.candidates(all_lines, root).filter(F.col("year").isin(years))
     curated = series.curated_rows(series.latest_revision(cands))
+    after = {tuple(r) for r in cands.select("year", "month").distinct().collect()}
     write_partitioned(curated, curated_root, ("year", "month"), replace_only_written_partitions=True)
+    for year, month in sorted(before - after):
+        nothing = curated.drop("year", "month").limit(0)
+        nothing.write.mode("overwrite").parquet(f"{curated_root}/year={year}/month={month}")
     log.info("batch %d: refreshed years %s", batch_id, sorted(years))
 
 
