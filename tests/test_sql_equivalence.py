@@ -5,7 +5,7 @@ repeated keys."""
 import pytest
 
 from tests.conftest import duck_for, rows_of, sql_rows
-from tillroll.plans import series, streams, transactions, warehouse
+from tillroll.plans import history, series, streams, transactions, warehouse
 from tillroll.plans import sql_equivalents as sql
 
 CASES = [
@@ -57,6 +57,7 @@ CASES = [
     (streams.stream_monthly_totals, sql.MESSAGE_MONTH_TOTALS_SQL),
     (transactions.transactions_clean_table, sql.CLEAN_SALES_SQL),
     (transactions.product_sales_ranking, sql.PRODUCT_RANKING_SQL),
+    (history.series_validity_table, sql.VALIDITY_SQL),
     (series.series_year_to_date, sql.YEAR_TO_DATE_SQL),
     (series.raw_text_table_discovery, sql.RAW_TEXT_SQL),
     (streams.upload_reconciliation, sql.UPLOAD_RECONCILIATION_SQL),

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import forecast, grid, growth, series
+from tillroll.operators import forecast, grid, growth, phases, series
 from tillroll.operators.common import union_by_name
 from tillroll.schemas import CURATED_PARTITION_COLUMNS, CURATED_SERIES_DDL
 from tillroll.session import fresh_dir
@@ -323,6 +323,11 @@ def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_series(curate(grid_lines(spark, data_dir), allow_partial_year=True))
 
 
+def series_growth_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' history split into phases of steady year-over-year growth."""
+    return phases.growth_phases(curate(grid_lines(spark, data_dir), allow_partial_year=True))
+
+
 def create_series_views(spark: SparkSession, table: str = CURATED_TABLE) -> DataFrame:
     """Create or replace the three named views over ``table`` in its database;
     returns one row per view with its row count."""

@@ -13,10 +13,11 @@ from __future__ import annotations
 import logging
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import growth, marts
+from tillroll.operators import growth, marts, summaries
 from tillroll.operators import transactions as tx
 from tillroll.schemas import MONTHLY_AGGREGATE_SCHEMA
 from tillroll.session import fresh_dir
@@ -140,6 +141,28 @@ def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.product_ranking(tx.clean_sales(sales(spark, data_dir)))
 
 
+def take_in_summaries(txns: DataFrame, path: str) -> DataFrame:
+    """Store a summary of each sale file in ``txns`` that has none at ``path``
+    yet, and return all summaries. Only new files' rows are summarised, so
+    ``txns`` can hold new files alone, and repeating a file changes nothing."""
+    spark = txns.sparkSession
+    stored = spark.read.schema(summaries.SUMMARY_DDL)
+    try:
+        txns = txns.join(stored.parquet(path).select("source_file").distinct(), "source_file", "left_anti")
+    except AnalysisException as err:  # the first files
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+    summaries.summarise_files(tx.clean_sales(txns)).write.mode("append").parquet(path)
+    return stored.parquet(path)
+
+
+def sales_period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, distinct products and typical prices of each category's months and
+    years, from one stored summary per sale file."""
+    path = fresh_dir(spark, "transactions/summaries")
+    return summaries.period_figures(take_in_summaries(sales(spark, data_dir), path))
+
+
 # ---------------------------------------------------------------- incremental
 
 
