@@ -48,3 +48,14 @@ def test_no_python_evaluation(spark, data_root, capsys, report):
     text = plan_text(report(spark, f"{data_root}/sf0.001"), capsys)
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_large_partitions_are_written_by_several_tasks(spark, tmp_dir):
+    from tillroll.sinks.files import write_partitioned
+
+    rows = spark.range(1000).selectExpr("id", "2020 AS year", "CAST(id % 2 AS INT) AS month")
+    write_partitioned(rows, f"{tmp_dir}/one")
+    write_partitioned(rows, f"{tmp_dir}/four", tasks_per_partition=4)
+    one, four = spark.read.parquet(f"{tmp_dir}/one"), spark.read.parquet(f"{tmp_dir}/four")
+    assert len(one.inputFiles()) == 2 and 2 < len(four.inputFiles()) <= 8
+    assert four.exceptAll(one).count() == one.exceptAll(four).count() == 0

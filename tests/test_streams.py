@@ -7,6 +7,7 @@ from tillroll.operators.messages import decode, kept_records, rejected_messages
 from tillroll.operators.objects import latest_object_state
 from tillroll.plans.streams import stream_monthly_totals
 from tillroll.schemas import MESSAGE_SCHEMA
+from tillroll.sinks.editions import read_edition, replace_edition
 from tillroll.streaming import ingest, merges
 from tillroll.streaming.common import message_file_stream, run_to_end
 from tillroll.streaming.publish import publish_to_folder
@@ -95,9 +96,6 @@ def test_upsert_keeps_latest_and_ignores_replays(spark, tmp_dir):
     latest = {(r.year, r.month, r.category): r for r in merges.read_latest_table(spark, table).collect()}
     assert latest[(2019, 1, "garden_centres")].sales == 319.5
     assert all(k[2] is not None for k in latest)
-    store = merges.latest_store(spark, table)
-    version = store.latest_version()
-    assert not store.commit(version, {"table": store.read("table")})  # a replay is refused
 
 
 def test_new_checkpoint_on_an_existing_table_loses_nothing(spark, tmp_dir):
@@ -118,13 +116,26 @@ def test_totals_refuse_another_checkpoint(spark, tmp_dir):
     assert merges.read_totals(spark, f"{tmp_dir}/table").agg(F.sum("messages")).first()[0] == KEPT
 
 
-def test_replaced_versions_are_removed(spark, tmp_dir):
-    store = merges.totals_store(spark, f"{tmp_dir}/table")
-    for batch in range(4):
-        assert store.commit_batch("a", batch, {"totals": spark.createDataFrame([(2020, batch, 1, 1.0)], store.parts["totals"])})
-    assert not store.commit_batch("a", 2, {"totals": store.read("totals")})
-    assert len(os.listdir(f"{tmp_dir}/table/totals")) == 2
-    assert [r.month for r in store.read("totals").collect()] == [3]
+def test_editions_take_turns_and_replays_change_nothing(spark, tmp_dir):
+    ddl, root = "k int, n int", f"{tmp_dir}/table"
+
+    def add(batch):
+        def merged(before):
+            return before.union(spark.createDataFrame([(batch, 1)], ddl)).groupBy("k").agg(F.sum("n").cast("int").alias("n"))
+
+        replace_edition(spark, root, ddl, batch, merged)
+
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "first")
+    for batch in (0, 1, 1, 2, 2, 3):
+        add(batch)
+        assert sorted(map(tuple, read_edition(spark, root, ddl).collect())) == [(k, 1) for k in range(batch + 1)]
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "second")
+    add(0)
+    add(0)
+    assert sorted(map(tuple, read_edition(spark, root, ddl).collect())) == [(0, 2), (1, 1), (2, 1), (3, 1)]
+    assert sorted(f for f in os.listdir(f"{root}/stream=first") if f.startswith("turn")) == ["turn=0", "turn=1"]
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        replace_edition(spark, root, ddl, 1, lambda before: before, own_state=True)
 
 
 def test_monthly_totals_update_with_late_periods(spark, tmp_dir):

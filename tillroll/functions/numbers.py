@@ -31,18 +31,3 @@ def growth_pct(current: Column | str, prior: Column | str, scale: int = 2) -> Co
     cur = F.col(current) if isinstance(current, str) else current
     base = F.col(prior) if isinstance(prior, str) else prior
     return round_half_away(F.try_divide(F.lit(100.0) * (cur - base), F.nullif(base, F.lit(0.0))), scale)
-
-
-# Money is summed as DECIMAL(38, 10): each value is taken to 1e-10 and the sum
-# is exact, so totals do not depend on how rows are split across tasks or in
-# which order partial sums meet, and reruns give identical doubles.
-EXACT_MONEY = "decimal(38,10)"
-
-
-def exact_sum(col: Column | str) -> Column:
-    """Order-independent sum of a DOUBLE money column, returned as DOUBLE
-    (NULL when every value is NULL). Where a value or the sum is too large for
-    the decimal type, the plain sum of the doubles is returned."""
-    c = F.col(col) if isinstance(col, str) else col
-    exact = c.try_cast(EXACT_MONEY)
-    return F.coalesce(F.when(F.count(c) == F.count(exact), F.try_sum(exact)).cast("double"), F.sum(c))

@@ -177,24 +177,46 @@ def cell_rejects(lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DE
     )
 
 
-def file_counts(
+def parsed_lines(
     lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS, min_tokens: int = 13
 ) -> DataFrame:
-    """Per grid file: year lines of at least ``min_tokens`` tokens and candidate
-    monthly rows (before deduplication).
+    """One row per line of the grid files: ``path, ingest_date, category`` and its
+    usable ``figures`` (``year, month, sales``), null unless it is a year line.
 
-    Candidates are counted per line with an array filter, so this is a single
-    pass and one partially aggregated shuffle on the path.
+    Stored, these rows give both the audit and the candidates without parsing
+    the text again.
     """
     files = with_grid_file(lines, root).withColumn("tokens", whitespace_tokens("value"))
-    year_line = is_year_line(F.col("tokens"), min_tokens)
     year = F.get(F.col("tokens"), 0).try_cast("int")
-    per_line = F.size(
-        F.filter(month_tokens(F.col("tokens")), lambda t: is_candidate(year, decimal_or_null(t), bounds))
-    )
-    return files.groupBy("path").agg(
+
+    def figure(token: Column, place: Column) -> Column:
+        return F.struct(year.alias("year"), (place + 1).alias("month"), decimal_or_null(token).alias("sales"))
+
+    months = F.transform(month_tokens(F.col("tokens")), figure)
+    usable = F.filter(months, lambda f: is_candidate(f["year"], f["sales"], bounds))
+    figures = F.when(is_year_line(F.col("tokens"), min_tokens), usable)
+    return files.select("path", "ingest_date", "category", figures.alias("figures"))
+
+
+def parsed_candidates(parsed: DataFrame) -> DataFrame:
+    """The usable monthly figures of :func:`parsed_lines`."""
+    return parsed.select("path", "ingest_date", "category", F.inline("figures"))
+
+
+def parsed_file_counts(parsed: DataFrame) -> DataFrame:
+    """Per grid file of :func:`parsed_lines`: its year lines and candidate
+    monthly rows (before deduplication)."""
+    return parsed.groupBy("path").agg(
         F.first("ingest_date").alias("ingest_date"),
         F.first("category").alias("category"),
-        F.count(F.when(year_line, 1)).alias("year_lines"),
-        F.coalesce(F.sum(F.when(year_line, per_line)), F.lit(0)).cast("long").alias("candidate_rows"),
+        F.count("figures").alias("year_lines"),
+        F.coalesce(F.sum(F.when(F.col("figures").isNotNull(), F.size("figures"))), F.lit(0)).cast("long").alias("candidate_rows"),
     )
+
+
+def file_counts(
+    lines: DataFrame, root: str = DEFAULT_ROOT, bounds: Bounds = DEFAULT_BOUNDS, min_tokens: int = 13
+) -> DataFrame:
+    """Per grid file: year lines of at least ``min_tokens`` tokens and candidate
+    monthly rows, in a single pass."""
+    return parsed_file_counts(parsed_lines(lines, root, bounds, min_tokens))

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_in_path, first_of_month, sale_day, strict_iso_date
-from tillroll.functions.numbers import exact_sum
-from tillroll.operators.common import keep_where, union_by_name
+from tillroll.operators.common import keep_where
 
 GROUP_KEYS = ("category", "year", "month")
 
@@ -32,25 +31,26 @@ def with_sale_period(txns: DataFrame, date_col: str = "sale_date") -> DataFrame:
     )
 
 
-def monthly_aggregate(txns: DataFrame) -> DataFrame:
-    """Quantity, revenue and row count per exact category text and sale month.
+def monthly_aggregate(txns: DataFrame, *by: str) -> DataFrame:
+    """Quantity, revenue and row count per exact category text and sale month,
+    and per column named in ``by``.
 
     NULL categories and unparseable dates form their own groups; the count
     includes rows with NULL measures, so counts add up to the input rows.
     """
-    rows = with_sale_period(with_revenue(txns.select("category", "quantity", "unit_price", "sale_date")))
-    return rows.groupBy(*GROUP_KEYS).agg(
+    rows = with_sale_period(with_revenue(txns.select(*by, "category", "quantity", "unit_price", "sale_date")))
+    return rows.groupBy(*by, *GROUP_KEYS).agg(
         F.sum("quantity").alias("total_quantity"),
-        exact_sum("revenue").alias("total_revenue"),
+        F.sum("revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("transaction_count"),
     )
 
 
-def merge_monthly_aggregates(*aggregates: DataFrame) -> DataFrame:
+def merge_monthly_aggregates(aggregates: DataFrame) -> DataFrame:
     """Add up monthly aggregates of disjoint row sets (NULL keys match NULL keys)."""
-    return union_by_name(aggregates).groupBy(*GROUP_KEYS).agg(
+    return aggregates.groupBy(*GROUP_KEYS).agg(
         F.sum("total_quantity").alias("total_quantity"),
-        exact_sum("total_revenue").alias("total_revenue"),
+        F.sum("total_revenue").alias("total_revenue"),
         F.sum("transaction_count").alias("transaction_count"),
     )
 
@@ -147,7 +147,7 @@ def product_ranking(sales: DataFrame) -> DataFrame:
     products = (
         sales.where(F.col("sale_date").isNotNull() & F.col("revenue").isNotNull())
         .groupBy(F.year("sale_date").alias("year"), "category", "product")
-        .agg(F.sum("quantity").alias("quantity"), F.round(exact_sum("revenue"), 2).alias("revenue"))
+        .agg(F.sum("quantity").alias("quantity"), F.round(F.sum("revenue"), 2).alias("revenue"))
     )
     group = Window.partitionBy("year", "category")
     total = F.sum(F.col("revenue").cast("decimal(38,2)")).over(group).cast("double")

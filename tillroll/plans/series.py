@@ -78,15 +78,17 @@ def run_series_job(
     """Curate every grid file in ``lines`` into the partitioned table at
     ``curated_root``.
 
-    * The per-file audit (year lines, usable rows) is written beside the table
-      and summarised in the log.
+    * The text is parsed once, into a dataset beside the table. The audit per
+      file (year lines, usable rows), written there too and summarised in the
+      log, and the curated rows both come from it.
     * With no usable row the run succeeds and leaves existing output untouched.
     * Otherwise the dataset is replaced with Snappy Parquet partitioned by
       year and month, the database and external table are created if absent
       and partitions are registered; a catalog failure only warns.
     """
-    counts = grid.file_counts(lines, root, bounds, _least_tokens(allow_partial_year))
-    write_parquet_replace(counts, f"{curated_root}_file_counts")
+    write_parquet_replace(grid.parsed_lines(lines, root, bounds, _least_tokens(allow_partial_year)), f"{curated_root}_parsed")
+    parsed = spark.read.parquet(f"{curated_root}_parsed")
+    write_parquet_replace(grid.parsed_file_counts(parsed), f"{curated_root}_file_counts")
     audit = spark.read.parquet(f"{curated_root}_file_counts")
     summary = audit.agg(
         F.count(F.lit(1)).alias("files"), F.sum("candidate_rows").alias("rows"),
@@ -100,7 +102,7 @@ def run_series_job(
         log.warning("no usable grid rows; %s left untouched", curated_root)
         return SeriesRun(int(summary["files"] or 0), 0, None)
 
-    curated = curate(lines, root, allow_partial_year, bounds)
+    curated = series.curated_rows(series.latest_revision(grid.parsed_candidates(parsed)))
     written = Observation("written")
     write_partitioned(curated.observe(written, F.count(F.lit(1)).alias("rows")), curated_root, CURATED_PARTITION_COLUMNS)
     rows_written = int(written.get["rows"])

@@ -22,7 +22,6 @@ from tillroll.operators import transactions as tx
 from tillroll.schemas import MONTHLY_AGGREGATE_SCHEMA
 from tillroll.session import fresh_dir
 from tillroll.sinks.files import write_parquet_replace
-from tillroll.sinks.snapshots import SnapshotStore
 from tillroll.sources.tables import read_table
 from tillroll.sources.transactions import read_sale_csv
 
@@ -166,11 +165,18 @@ def sales_period_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-INCREMENTAL_PARTS = {
-    "aggregate": "category string, year int, month int, total_quantity bigint, total_revenue double, "
-    "transaction_count bigint",
-    "files": "source_file string, upload_date date",
-}
+FILE_TOTALS_DDL = (
+    "source_file string, category string, year int, month int, total_quantity bigint, total_revenue double, transaction_count bigint"
+)
+
+
+def _file_totals(spark: SparkSession, state_root: str) -> DataFrame:
+    try:
+        return spark.read.schema(FILE_TOTALS_DDL).parquet(state_root)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], FILE_TOTALS_DDL)
+        raise
 
 
 def sale_files(txns: DataFrame) -> DataFrame:
@@ -185,48 +191,41 @@ def run_incremental_batch(
     max_files: int | None = None,
     files: DataFrame | None = None,
 ) -> int:
-    """Process sale files not processed yet and merge their totals into the
-    running monthly aggregate kept under ``state_root``.
+    """Process sale files not processed yet: append their monthly totals to those
+    of earlier files under ``state_root``.
 
     Pending files are taken in upload-date order (file name breaks ties), at
-    most ``max_files`` per run. Totals of existing groups are added to, since
-    late rows reach old months. The new aggregate and the new processed-file
-    list are committed together as one version, so a run that fails can simply
-    be rerun, and a run with no new files commits nothing. Returns the number
-    of files processed.
+    most ``max_files`` per run. The stored totals also tell which files are done,
+    so one append records both: a run that fails leaves nothing and can be
+    repeated, and a run without new files appends nothing. Returns the number of
+    files processed.
 
     ``files`` is the listing of arrived files (``source_file, upload_date``);
     by default it is derived from ``txns``.
     """
-    store = SnapshotStore(spark, state_root, INCREMENTAL_PARTS)
-    version = store.latest_version()
-    done = store.read("files", version) if version is not None else None
     if files is None:
         files = sale_files(txns)
-    pending = files.join(done, "source_file", "left_anti") if done is not None else files
+    pending = files.join(_file_totals(spark, state_root).select("source_file").distinct(), "source_file", "left_anti")
     if max_files is not None:
         pending = pending.orderBy(F.col("upload_date").asc_nulls_last(), "source_file").limit(max_files)
     batch_files = pending.checkpoint(eager=True)
     count, first, last = batch_files.agg(F.count("source_file"), F.min("source_file"), F.max("source_file")).first()
     if count == 0:
-        log.info("no new sale files; aggregate left unchanged")
+        log.info("no new sale files; totals left unchanged")
         return 0
     # The range of names reaches the scan, which skips row groups outside it.
     batch_rows = txns.where(F.col("source_file").between(first, last)).join(
         batch_files.select("source_file"), "source_file", "left_semi"
     )
-    batch = tx.monthly_aggregate(batch_rows)
-    previous = store.read("aggregate", version) if version is not None else None
-    merged = tx.merge_monthly_aggregates(previous, batch) if previous is not None else batch
-    all_files = done.unionByName(batch_files) if done is not None else batch_files
-    store.commit((version or 0) + 1, {"aggregate": merged, "files": all_files})
-    log.info("processed %d sale files into version %d", count, (version or 0) + 1)
+    tx.monthly_aggregate(batch_rows, "source_file").write.mode("append").parquet(state_root)
+    log.info("processed %d sale files", count)
     return count
 
 
 def read_incremental_aggregate(spark: SparkSession, state_root: str) -> DataFrame:
-    """The running monthly aggregate of the latest committed incremental run."""
-    return SnapshotStore(spark, state_root, INCREMENTAL_PARTS).read("aggregate")
+    """The monthly aggregate of all files processed so far. Late rows add to the
+    months they belong to."""
+    return tx.merge_monthly_aggregates(_file_totals(spark, state_root))
 
 
 def transactions_incremental_by_file(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:

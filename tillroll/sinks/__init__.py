@@ -1,2 +1,2 @@
 """Writers: Parquet datasets, raw text landing, catalog tables and views, and
-versioned snapshot tables for keyed merges."""
+small tables that streams replace with each batch."""

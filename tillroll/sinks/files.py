@@ -18,20 +18,23 @@ def write_partitioned(
     path: str,
     partition_cols: Sequence[str] = ("year", "month"),
     replace_only_written_partitions: bool = False,
+    tasks_per_partition: int = 1,
 ) -> None:
     """Write Snappy Parquet partitioned by ``partition_cols``.
 
     Rows are first hash-partitioned on the same columns, so each output
     partition is written by one task and lands as one file instead of one per
-    task. The task count is the session's shuffle partition setting, given
+    task. Where a partition is too large for that, ``tasks_per_partition``
+    spreads its rows over several. The task count is the session's shuffle partition setting, given
     explicitly so adaptive execution does not merge a small result into one
     task that would then create every partition folder alone. By default the
     whole dataset is replaced; with ``replace_only_written_partitions`` only
     partitions present in ``df`` are.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = [F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_partition))] if tasks_per_partition > 1 else []
     writer = (
-        df.repartition(tasks, *[F.col(c) for c in partition_cols])
+        df.repartition(tasks, *partition_cols, *share)
         .write.mode("overwrite")
         .option("compression", "snappy")
         .option("partitionOverwriteMode", "dynamic" if replace_only_written_partitions else "static")

@@ -1,11 +1,8 @@
 """Streams that keep a keyed table current: latest report per month and series,
 and running totals per month.
 
-Each micro-batch is reduced to at most one row per key before it meets the
-table, then merged into a new version of a :class:`SnapshotStore` under the
-stream's id and the batch's number. Committing these twice is refused, so a
-replayed batch leaves the table unchanged. The tables hold one row per month (and series), so rewriting
-them per batch stays small.
+The tables hold one row per month (and series), so each batch writes them anew,
+as an edition derived from the one before. A replayed batch writes the same.
 """
 
 from __future__ import annotations
@@ -14,48 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.numbers import exact_sum
 from tillroll.operators.messages import kept_records, latest_per_key, reduce_latest
-from tillroll.sinks.snapshots import SnapshotStore
-from tillroll.streaming.common import query_name, require_same_stream, start, stream_id
+from tillroll.sinks.editions import read_edition, replace_edition
+from tillroll.streaming.common import query_name, start
 
-LATEST_PARTS = {
-    "table": "year int, month int, category string, sales double, date string, reported_at timestamp, "
-    "partition int, offset bigint"
-}
-TOTALS_PARTS = {"totals": "year int, month int, messages bigint, total_sales double"}
-
-
-def latest_store(spark: SparkSession, root: str) -> SnapshotStore:
-    """The keyed latest-value table under ``root``."""
-    return SnapshotStore(spark, root, LATEST_PARTS)
-
-
-def totals_store(spark: SparkSession, root: str) -> SnapshotStore:
-    """The running monthly totals table under ``root``."""
-    return SnapshotStore(spark, root, TOTALS_PARTS)
+LATEST_DDL = (
+    "year int, month int, category string, sales double, date string, reported_at timestamp, partition int, offset bigint"
+)
+TOTALS_DDL = "year int, month int, messages bigint, total_sales double"
 
 
 def start_latest_upsert(
     spark: SparkSession, messages: DataFrame, table_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Upsert each batch into the keyed table: per (year, month, category) the
-    report with the greatest timestamp, then partition, then offset wins."""
-    store = latest_store(spark, table_root)
+    report with the greatest timestamp, then partition, then offset wins. A
+    stream on a new checkpoint goes on from what the table holds."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        writer = stream_id(spark)
-        store.refresh()
-        last = store.last_batch(writer)
-        if last is not None and batch_id <= last:
-            return
-        incoming = latest_per_key(batch)
-        previous = store.read("table").select(
-            "year", "month", "category",
-            F.struct("reported_at", "partition", "offset", "sales", "date").alias("report"),
-        )
-        merged = reduce_latest(previous.unionByName(incoming)).select("year", "month", "category", "report.*")
-        store.commit_batch(writer, batch_id, {"table": merged})
+        def merged(before: DataFrame) -> DataFrame:
+            report = F.struct("reported_at", "partition", "offset", "sales", "date").alias("report")
+            known = before.select("year", "month", "category", report)
+            return reduce_latest(known.unionByName(latest_per_key(batch))).select("year", "month", "category", "report.*")
+
+        replace_edition(spark, table_root, LATEST_DDL, batch_id, merged)
 
     writer = messages.writeStream.foreachBatch(merge)
     return start(writer, query_name("latest_upsert", checkpoint), checkpoint, available_now, spark=spark)
@@ -63,9 +42,7 @@ def start_latest_upsert(
 
 def read_latest_table(spark: SparkSession, table_root: str) -> DataFrame:
     """Latest reported sales per (year, month, category)."""
-    return latest_store(spark, table_root).read("table").select(
-        "year", "month", "category", "sales", "date", "reported_at"
-    )
+    return read_edition(spark, table_root, LATEST_DDL).select("year", "month", "category", "sales", "date", "reported_at")
 
 
 def start_monthly_totals(
@@ -73,31 +50,22 @@ def start_monthly_totals(
 ) -> StreamingQuery:
     """Running message count and sales total per reported (year, month).
 
-    The streaming aggregation keeps the totals in the checkpoint's state store
-    (one entry per month, including late ones); each batch emits only the
-    months it changed, which replace their rows in the table. The table thus
-    belongs to its checkpoint: a stream on another one fails rather than
-    replace totals by those of the messages it has read itself.
+    The checkpoint's state store keeps the totals (one entry per month, including
+    late ones), and each batch writes them all. The table thus belongs to its
+    checkpoint: a stream on another one fails rather than replace totals by those
+    of the messages it has read itself.
     """
-    store = totals_store(spark, table_root)
     totals = kept_records(messages).groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("messages"), exact_sum("sales").alias("total_sales")
+        F.count(F.lit(1)).alias("messages"), F.sum("sales").alias("total_sales")
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        writer = stream_id(spark)
-        store.refresh()
-        require_same_stream(store, writer)
-        previous = store.read("totals")
-        batch = batch.persist()  # read twice below
-        unchanged = previous.join(batch.select("year", "month"), ["year", "month"], "left_anti")
-        store.commit_batch(writer, batch_id, {"totals": unchanged.unionByName(batch.select(*previous.columns))})
-        batch.unpersist()
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        replace_edition(spark, table_root, TOTALS_DDL, batch_id, lambda _: batch, own_state=True)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return start(writer, query_name("monthly_totals", checkpoint), checkpoint, available_now, spark=spark)
 
 
 def read_totals(spark: SparkSession, table_root: str) -> DataFrame:
     """Message count and sales total per (year, month)."""
-    return totals_store(spark, table_root).read("totals")
+    return read_edition(spark, table_root, TOTALS_DDL)
