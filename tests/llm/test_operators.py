@@ -220,7 +220,7 @@ def test_histogram_answers_every_limit(spark):
 
 
 def test_token_lengths_match_the_encoder(odd):
-    counted = token_counts.token_lengths(odd.where("doc_id < 8"), token_counts.default_ranks_file()).select("text", "n_tokens").collect()
+    counted = token_counts.token_lengths(odd, token_counts.default_ranks_file()).select("text", "n_tokens").collect()
     with open(token_counts.default_ranks_file(), "rb") as file:
         encoding = token_counts._encoding(file.read())
     assert all(r.n_tokens == len(encoding.encode_ordinary(r.text or "")) for r in counted)
@@ -355,3 +355,25 @@ def test_toxicity_of_held_out_texts(spark):
     assert scores[1000] == scores[1001] < 0.5
     unlearned = toxicity.fit_toxicity(documents, marks.limit(0))
     assert unlearned.insults == {} and unlearned.score("I will kill you") > unlearned.score("hello")
+
+
+def test_long_runs_of_white_space_are_counted(spark):
+    with open(token_counts.default_ranks_file(), "rb") as file:
+        encoding = token_counts._encoding(file.read())
+    for text in (" " * 12_000, " " * 12_000 + "a", "ab" + "\n" * 15_000 + "9", "a" + " \t" * 9_000 + "!", " " * 10_000 + "\x1c" + " " * 10_000 + "b"):
+        assert token_counts.count_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert token_counts.count_tokens(encoding, " " * 2_000_000 + "a") == 2_000_000
+
+
+def test_long_texts_keep_the_language_of_their_parts(spark):
+    rng = random.Random(8)
+    words = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(400)] for lang, letters in (("a", "abcdeio"), ("b", "nrstuio"))}
+    rows = [(" ".join(rng.choices(words[lang], k=60)), lang) for lang in "ab" for _ in range(40)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    noise = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(6_000)]
+    long = rng.sample(noise + rng.choices(words["b"], k=200_000), k=206_000)
+    told = language.with_language(spark.createDataFrame([(" ".join(long),)], "text string"), model).first()
+    assert told.lang_pred == "b" and told.lang_score > 0.7
+    mixed = [(" ".join("".join(rng.choices("vwxyz", k=4)) for _ in range(50)),), (rows[0][0],)]
+    kept = language.drop_unidentified(spark.createDataFrame(mixed, "text string"), model, least_score=0.6).collect()
+    assert [r.text for r in kept] == [rows[0][0]]

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,20 +24,23 @@ from tillroll.llm.common import staged, unused
 LETTERS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 BINS = 1 << 14
+STRETCH = 1 << 13
 CHARS_AT_ONCE = 1 << 20
-TEXTS_AT_ONCE = 64
+STRETCHES_AT_ONCE = 64
 UNKNOWN = "und"
 
 
-def grams(text: str | None) -> np.ndarray:
-    """Which hashed n-grams of 1 to 4 characters a text contains, as a table of
-    booleans for each length. Only letters count, in lower case, and what
-    stands between them is one space; all false if there are none."""
-    seen = np.zeros((LONGEST, BINS), bool)
+def letters_of(text: str | None) -> str:
+    """The letters of a text in lower case, with one space for whatever stands
+    between words and at either end; empty if there are none."""
     letters = " ".join(LETTERS.findall((text or "").lower()))
-    if not any(map(str.isalpha, letters)):
-        return seen
-    letters = f" {letters} "
+    return f" {letters} " if any(map(str.isalpha, letters)) else ""
+
+
+def grams(letters: str) -> np.ndarray:
+    """Which hashed n-grams of 1 to 4 characters occur, as a table of booleans
+    for each length."""
+    seen = np.zeros((LONGEST, BINS), bool)
     for start in range(0, len(letters), CHARS_AT_ONCE):
         piece = letters[start : start + CHARS_AT_ONCE + LONGEST - 1]
         points = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
@@ -48,6 +52,13 @@ def grams(text: str | None) -> np.ndarray:
     return seen
 
 
+def stretches(letters: str) -> list[str]:
+    """``letters`` in equal parts of at most ``STRETCH``: over a longer text
+    nearly every n-gram occurs, whatever its language."""
+    parts = -(-len(letters) // STRETCH)
+    return [letters[len(letters) * i // parts : len(letters) * (i + 1) // parts + LONGEST - 1] for i in range(parts)]
+
+
 @dataclass
 class LanguageModel:
     """Weights by n-gram length, n-gram and language."""
@@ -57,17 +68,21 @@ class LanguageModel:
 
     def scores(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Regression output for each text and language, and whether the text
-        has letters. Texts are multiplied with the weights in blocks."""
+        has letters. A long text has the average of its stretches. These are
+        multiplied with the weights in blocks."""
         out = np.zeros((len(texts), len(self.languages)), np.float32)
-        known = np.zeros(len(texts), bool)
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            block = slice(start, start + TEXTS_AT_ONCE)
-            seen = np.stack([grams(text) for text in texts.iloc[block]])
-            known[block] = seen[:, 0].any(1)
+        parts = np.zeros(len(texts), int)
+        pieces = ((i, part) for i, text in enumerate(texts) for part in stretches(letters_of(text)))
+        while block := list(islice(pieces, STRETCHES_AT_ONCE)):
+            seen = np.stack([grams(part) for _, part in block])
+            result = np.zeros((len(block), len(self.languages)), np.float32)
             for n in range(LONGEST):
                 size = np.sqrt(np.maximum(seen[:, n].sum(1, keepdims=True), 1))
-                out[block] += seen[:, n].astype(np.float32) @ self.weights[n] / size
-        return out, known
+                result += seen[:, n].astype(np.float32) @ self.weights[n] / size
+            owners = [i for i, _ in block]
+            np.add.at(out, owners, result)
+            np.add.at(parts, owners, 1)
+        return out / np.maximum(parts, 1)[:, None], parts > 0
 
 
 def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -95,7 +110,7 @@ def sample_texts(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.packbits(grams(t), axis=1).tobytes() for t in texts], dtype="object")
+        return pd.Series([np.packbits(grams(letters_of(t)), axis=1).tobytes() for t in texts], dtype="object")
 
     picked = rows.join(share, "lang").where(place < F.col("share")).select("lang", "text").distinct()
     sample = picked.select("lang", place.alias("place"), packed("text").alias("grams")).toPandas()
@@ -164,9 +179,17 @@ def with_language(docs: DataFrame, model: LanguageModel | None, text_col: str =
     return told.withColumns({"lang_pred": F.col(both)["lang"], "lang_score": F.col(both)["score"]}).drop(both)
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``docs`` without texts that have no language. Columns stay as they are.
-    Without a model nothing can be told, so every row stays."""
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel | None, text_col: str = "text", least_score: float = 0.45
+) -> DataFrame:
+    """``docs`` without texts that have no language: those without letters, and
+    those that no language claims, such as codes or texts in several languages.
+
+    At a score of 0.5 the best language's own test is undecided; ``least_score``
+    lies below it, so that doubtful texts stay. Columns stay as they are.
+    Without a model nothing can be told, so every row stays.
+    """
     if model is None:
         return docs
-    return docs.where(_language(docs, model, text_col)["lang"] != UNKNOWN)
+    told = _language(docs, model, text_col)
+    return docs.where(F.when(told["lang"] != UNKNOWN, told["score"]).otherwise(0.0) >= least_score)

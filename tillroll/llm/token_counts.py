@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from functools import lru_cache
 
 import pandas as pd
@@ -15,6 +16,11 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# The pattern's white space, and runs of it too long for the encoder's matcher.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(f"{SPACE}{{10000,}}")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
@@ -23,6 +29,18 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def count_tokens(encoding: tiktoken.Encoding, text: str) -> int:
+    """Length of ``text`` in tokens. A long run of white space is one piece for
+    the pattern, but for its last character if a word follows; it is encoded as
+    that piece directly."""
+    total = start = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        total += len(encoding.encode_ordinary(text[start : run.start()])) + len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + len(encoding.encode_ordinary(text[start:]))
+
+
 def token_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``n_tokens``: the text's length in tokens.
 
@@ -34,8 +52,8 @@ def token_lengths(docs: DataFrame, ranks_file: str, text_col: str = "text") -> D
 
     @F.pandas_udf("bigint")
     def encoded(texts: pd.Series) -> pd.Series:
-        encode = _encoding(ranks.value).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        encoding = _encoding(ranks.value)
+        return pd.Series([count_tokens(encoding, t) if t else 0 for t in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", encoded(F.col(text_col)))
 
