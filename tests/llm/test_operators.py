@@ -4,6 +4,7 @@ small rows made up for the tests. The page, WARC and insult texts are invented."
 import hashlib
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -300,6 +301,36 @@ def test_main_text_of_a_wider_page_than_its_host_agrees_on(spark):
     assert got[0] == "Text of a page" and got[3] == "First half Sources The longer second half"
 
 
+def test_pages_that_look_different_follow_their_host(spark):
+    page = "<body><div class='related-posts'>{}</div><div class='story'>{}</div></body>"
+    pages = [(i, "http://h.example", page.format("Other news", "The story " * 9)) for i in range(6)]
+    pages.append((6, "http://h.example", page.format("Much other news " * 9, "A short story")))
+    boxed = "<body><div class='promo-{}-box'>{}</div><div>{}</div></body>"
+    pages += [(10 + i, "http://i.example", boxed.format(i, "The story " * 9, "By me")) for i in range(6)]
+    pages.append((16, "http://i.example", boxed.format(6, "<a>A short story</a> told", "By me and many others")))
+    pages.append((20, "http://alone.example", pages[6][2]))
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0] == " ".join(["The story"] * 9) and got[6] == "A short story"
+    assert got[16] == "A short story told By me and many others"
+    assert got[20].startswith("Much other news")
+
+
+def test_main_text_keeps_formulas_programs_and_oddly_named_parts():
+    parts = (
+        "<math><mi>x</mi><annotation>\\x</annotation></math><pre><code><span class='token comment'># add</span> a+b</code></pre>"
+        "<div class='search'>How we searched</div><div class='related'>What is related</div>"
+        "<div class='related'><a>Read this next</a></div><div class='ad'>Buy</div>"
+    )
+    assert main_text_of(f"<body><article><h1>Title</h1>{parts}</article></body>") == "Title x # add a+b How we searched What is related"
+
+
+def test_main_text_of_deeply_nested_pages():
+    for start in ("<div class='a'>", "<b>", "<p><b>", "<table><tr><td>", "<p><table><td><b><hr>"):
+        began = time.monotonic()
+        assert main_text_of(start * 100_000 + "text") == "text"
+        assert time.monotonic() - began < 20
+
+
 def test_language_of_held_out_texts(spark):
     words = {"en": "the and of that with this from have", "de": "der und nicht mit das von werden ist", "fr": "le la et que dans pour est une"}
     draw = random.Random(6)

@@ -2,17 +2,21 @@
 
 Text that nothing marks as surroundings is main text. Lists of links are menus
 outside of the container that holds the main text and belong to it inside.
-Pages of one host share their layout: each page names that container, as a path
-of tags and classes, and the host's most named path wins.
+Pages of one host share their layout. Each page scores its containers and votes
+on their paths of tags and classes: which one holds the main text, and which
+marked ones are surroundings. What most pages of the host say then decides for
+those that look different by their text alone.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -21,8 +25,8 @@ from tillroll.llm.common import staged
 
 # Elements that hold no text of the page, or text for its use only.
 SKIPPED = frozenset(
-    "script style noscript template nav footer aside form button select option textarea iframe object svg math canvas "
-    "dialog menu head title".split()
+    "script style noscript template nav footer aside form button select option textarea iframe object svg annotation "
+    "annotation-xml canvas dialog menu head title".split()
 )
 # Words in classes, ids and roles that mark what surrounds an article.
 SURROUNDING = frozenset(
@@ -32,6 +36,8 @@ SURROUNDING = frozenset(
     "replies toolbar pagination pager widget masthead complementary contentinfo search copyright".split()
 )
 COMMENTS = frozenset("comment comments disqus respond replies".split())
+# Of them, words that an article's own parts can be named by.
+TOPICS = frozenset("search related recommended recommendations navigation menu alert social login".split())
 # Words beside them that only say where or what kind of box it is.
 LAYOUT = frozenset(
     "area articles bar block body bottom box button buttons container content form group holder inner item items js left "
@@ -67,8 +73,9 @@ def _surrounds(tag: str, attrs: dict[str, str | None], inside_article: bool) ->
 def _mark(tag: str, attrs: dict[str, str | None], inside_article: bool) -> int:
     """How surely class, role and id mark an element as surroundings, 0 if not at
     all. Ids of sections, and of all elements in an article, name their topic:
-    there only those of comments count."""
-    if tag in HEADINGS or tag in ("html", "body"):
+    there only those of comments count. Names of inline elements, but for links,
+    tell what their words are, such as a comment in a program."""
+    if tag in HEADINGS or tag in ("html", "body") or (tag in INLINE and tag != "a"):
         return 0
     names = [(name, False) for key in ("class", "role") for name in (attrs.get(key) or "").lower().split()]
     if attrs.get("id"):
@@ -81,7 +88,9 @@ def _mark(tag: str, attrs: dict[str, str | None], inside_article: bool) -> int:
             mark = SURE
         if not words & (COMMENTS if topical else SURROUNDING) or words & STATES:
             continue
-        if words <= SURROUNDING | LAYOUT:
+        if inside_article and words & SURROUNDING <= TOPICS:
+            mark = max(mark, PERHAPS)
+        elif words <= SURROUNDING | LAYOUT:
             mark = max(mark, SURE if len(words) == 1 or words & COMMENTS else LIKELY)
         elif not is_id:
             mark = max(mark, PERHAPS)
@@ -97,37 +106,51 @@ def _without_open_end(html: str) -> str:
 
 
 class Page(HTMLParser):
-    """Text of a page by container. Tags may be unclosed or cut off."""
+    """Text of a page by container. Tags may be unclosed or cut off.
+
+    ``layout`` tells by path which marked containers the page's host takes for
+    surroundings; the page's own text decides on the others.
+    """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, layout: dict[int, bool] | None = None):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, its container, whether its text is left out
-        self.paths = [""]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag stands
+        self.paths = [0]  # a hash of the tags and classes down to each container
         self.parents = [-1]
         self.articles: set[int] = set()  # containers that are article or main elements
         self.marks: dict[int, int] = {}  # how surely a container is surroundings
         self.first: dict[str, int] = {}  # containers of the first article, main and h1
         self.texts: list[tuple[int, str, bool]] = []  # container, text, whether it is a link's and no heading's
-        self.links = 0
         self.feed(_without_open_end(html))
         self.close()
-        self._measure()
+        self._measure(layout or {})
 
     def _state(self) -> tuple[int, bool]:
         return self.open[-1][1:] if self.open else (0, False)
 
+    def _inside(self, tags: Iterable[str]) -> bool:
+        return any(self.places[tag] for tag in tags)
+
     def _pop(self, names: tuple[str, ...], until: tuple[str, ...]) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] in names:
-                self.links -= sum(tag == "a" for tag, _, _ in self.open[i:])
-                del self.open[i:]
-                return
-            if self.open[i][0] in until:
-                return
+        """Close the innermost open element of these names, if no element of
+        ``until`` stands in between."""
+        last = max((self.places[tag][-1] for tag in names if self.places[tag]), default=-1)
+        if last < 0 or any(self.places[tag] and self.places[tag][-1] > last for tag in until):
+            return
+        for tag, _, _ in self.open[last:]:
+            self.places[tag].pop()
+        del self.open[last:]
 
     def _break(self) -> None:
         self.texts.append((self._state()[0], " ", False))
 
+    def _enter(self, tag: str, classes: str | None, parent: int) -> int:
+        named = ".".join([tag, *sorted(re.sub(r"\d+", "0", c) for c in (classes or "").split())])
+        self.paths.append(xxhash.xxh64_intdigest(named, self.paths[parent]) >> 1)
+        self.parents.append(parent)
+        return len(self.paths) - 1
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "body" or (tag not in IN_HEAD and self.open and self.open[-1][0] == "head"):
             self._pop(("head",), ())
@@ -141,21 +164,18 @@ class Page(HTMLParser):
             self._pop(IMPLIED_END[tag], ("ul", "ol", "dl", "table"))
         container, left_out = self._state()
         attrs = dict(attributes)
-        inside_article = any(t in ("article", "main") for t, _, _ in self.open)
+        inside_article = self._inside(("article", "main"))
         left_out = left_out or _surrounds(tag, attrs, inside_article)
         mark = 0 if left_out or not attrs else _mark(tag, attrs, inside_article)
         if mark or (tag in CONTAINERS and not left_out):
-            classes = ".".join(sorted(re.sub(r"\d+", "0", c) for c in (attrs.get("class") or "").split()))
-            self.paths.append(f"{self.paths[container]}/{tag}{'.' if classes else ''}{classes}")
-            self.parents.append(container)
-            container = len(self.paths) - 1
+            container = self._enter(tag, attrs.get("class"), container)
             if tag in ("article", "main"):
                 self.articles.add(container)
             if mark:
                 self.marks[container] = mark
         if tag in ("article", "main", "h1") and not left_out and not mark:
             self.first.setdefault(tag, container)
-        self.links += tag == "a"
+        self.places[tag].append(len(self.open))
         self.open.append((tag, container, left_out))
 
     def handle_endtag(self, tag: str) -> None:
@@ -170,7 +190,7 @@ class Page(HTMLParser):
             self._pop(("head",), ())
         container, left_out = self._state()
         if not left_out:
-            linked = self.links > 0 and not any(tag in HEADINGS for tag, _, _ in self.open)
+            linked = self._inside("a") and not self._inside(HEADINGS)
             self.texts.append((container, data, linked))
 
     def _summed(self, own: list[int]) -> list[int]:
@@ -179,7 +199,7 @@ class Page(HTMLParser):
             held[self.parents[i]] += held[i]
         return held
 
-    def _measure(self) -> None:
+    def _measure(self, layout: dict[int, bool]) -> None:
         """Tell surroundings from wrappers, and take the length of the text outside
         of links: each container's own, and with that of the containers in it."""
         own, links = [0] * len(self.paths), [0] * len(self.paths)
@@ -188,6 +208,7 @@ class Page(HTMLParser):
                 (links if linked else own)[container] += len(text.strip())
         held = self._summed(own)
         self.gone = [False] * len(self.paths)
+        self.surrounds: dict[int, bool] = {}  # by marked container with text
         if self.marks:
             linked, wrappers = self._summed(links), set()
             for i in self.first.values():
@@ -196,10 +217,14 @@ class Page(HTMLParser):
                     i = self.parents[i]
             for i in range(1, len(self.paths)):
                 mark = 0 if i in wrappers else self.marks.get(i, 0)
-                if mark == SURE:
+                if i in self.marks and self.paths[i] in layout:
+                    surrounds = layout[self.paths[i]]
+                elif mark == SURE:
                     surrounds = not held[i] or held[i] < held[0]
                 else:
                     surrounds = mark > 0 and 2 * held[i] <= held[0] and (mark == LIKELY or linked[i] > held[i])
+                if i in self.marks and held[i]:
+                    self.surrounds[i] = surrounds
                 self.gone[i] = self.gone[self.parents[i]] or surrounds
             own = [0 if gone else n for gone, n in zip(self.gone, own, strict=True)]
             held = self._summed(own)
@@ -216,7 +241,7 @@ class Page(HTMLParser):
                 best = i
         return best
 
-    def text(self, path: str) -> str:
+    def text(self, path: int) -> str:
         """Text of the page, blocks joined by one space, without what holds only
         links outside of the containers with this path. Empty if there is none."""
         named = [i for i, own in enumerate(self.paths) if own == path]
@@ -237,25 +262,68 @@ class Page(HTMLParser):
                 kept[i] = self.held[i] > 0 if above[parent] else kept[parent]
         return " ".join("".join(text for container, text, _ in self.texts if kept[container] and not self.gone[container]).split())
 
+    def main_text(self, agreed: int | None) -> str:
+        """Text by the host's path, if the page has text there. A page whose own
+        container of the main text reaches further up keeps that one."""
+        best = self.best()
+        for i, path in enumerate(self.paths):
+            if path == agreed and self.held[i]:
+                while i > best:
+                    i = self.parents[i]
+                return self.text(self.paths[best] if i == best else agreed)
+        return self.text(self.paths[best])
+
 
-    def main_text(self, agreed: str | None) -> str:
-        """Text by the host's path if the container there holds the page's own
-        container of the main text, and by the page's own otherwise."""
-        own = i = self.best()
-        while i >= 0 and self.paths[i] != agreed:
-            i = self.parents[i]
-        return self.text(self.paths[i if i >= 0 else own])
+MAIN, SURROUNDS, BELONGS = 0, 1, 2
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One vote a page for the path of its main text, and one for each path of
+    marked containers; a page that takes some for surroundings and some not
+    abstains."""
     for batch in batches:
-        pages = [Page(html or "") for html in batch["html"]]
-        yield pd.DataFrame({"host": batch["host"], "path": [p.paths[p.best()] for p in pages]})
+        votes = []
+        for host, html in zip(batch["host"], batch["html"], strict=True):
+            page = Page(html or "")
+            votes.append((host, page.paths[page.best()], MAIN))
+            said = defaultdict(set)
+            for i, surrounds in page.surrounds.items():
+                said[page.paths[i]].add(SURROUNDS if surrounds else BELONGS)
+            votes += [(host, path, *vote) for path, vote in said.items() if len(vote) == 1]
+        yield pd.DataFrame(votes, columns=["host", "path", "vote"])
+
+
+def host_layouts(hosted: DataFrame, least_pages: int = 3) -> DataFrame:
+    """What the pages of each ``host`` agree on: the ``path`` of the main text,
+    and the paths of marked containers that are ``surroundings`` or ``parts`` of
+    the article.
+
+    A path of marked containers is listed if pages differ on it, at least
+    ``least_pages`` and 1 % of the host's pages voted, and two thirds of them
+    agree. A host's lists are thus no longer than a hundred times the marked
+    paths of its average page.
+    """
+    votes = staged(hosted.mapInPandas(_votes, "host string, path long, vote int").groupBy("host", "path", "vote").count(), "votes")
+    main = votes.where(F.col("vote") == MAIN).groupBy("host").agg(
+        F.max(F.struct("count", "path"))["path"].alias("path"), F.sum("count").alias("pages")
+    )
+    said = votes.where(F.col("vote") != MAIN).groupBy("host", F.col("path").alias("marked")).agg(
+        F.sum("count").alias("voters"), F.max(F.struct("count", "vote")).alias("most")
+    )
+    clear = (F.col("most.count") < F.col("voters")) & (3 * F.col("most.count") >= 2 * F.col("voters")) & (F.col("voters") >= least_pages)
+    agreed = said.where(clear).join(main.select("host", "pages"), "host").where("100 * voters >= pages")
+    lists = agreed.groupBy("host").agg(
+        *[F.collect_list(F.when(F.col("most.vote") == vote, F.col("marked"))).alias(name) for name, vote in (("surroundings", SURROUNDS), ("parts", BELONGS))]
+    )
+    return main.drop("pages").join(lists, "host", "left")
 
 
 @F.pandas_udf(StringType())
-def _main_text(html: pd.Series, path: pd.Series) -> pd.Series:
-    texts = [Page(source or "").main_text(agreed) for source, agreed in zip(html, path, strict=True)]
+def _main_text(html: pd.Series, path: pd.Series, surroundings: pd.Series, parts: pd.Series) -> pd.Series:
+    texts = []
+    for source, agreed, around, inside in zip(html, path, surroundings, parts, strict=True):
+        layout = {} if around is None else dict.fromkeys(around, True) | dict.fromkeys(inside, False)
+        texts.append(Page(source or "", layout).main_text(agreed))
     return pd.Series(texts, dtype="object")
 
 
@@ -271,17 +339,16 @@ def main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") ->
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts,
     styles, comments and markup are left out. An element whose names call it one
     of these is a wrapper, and stays, if it holds the page's first article, main
-    or h1 element or most of its text. Character references are decoded,
-    white space within a block becomes one space, and blocks are joined by one
-    space. Lists of links are left out too where they stand outside of the
-    container that the host's pages agree on, or of the page's own if that one
-    doesn't hold it. All other text is kept. Null and empty pages have an empty
-    text; pages without a host vote together.
+    or h1 element or most of its text, unless two thirds of the host's pages
+    say otherwise. Character references are decoded, white space within a block
+    becomes one space, and blocks are joined by one space. Lists of links are
+    left out too where they stand outside of the container that the host's pages
+    agree on, or of the page's own if that one is wider or the page lacks the
+    host's. All other text is kept. Null and empty pages have an empty text;
+    pages without a host vote together.
     """
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    votes = hosted.mapInPandas(_votes, "host string, path string").groupBy("host", "path").count()
-    agreed = votes.groupBy("host").agg(F.max(F.struct("count", "path"))["path"].alias("path"))
-    agreed = staged(agreed, "layouts")
+    agreed = staged(host_layouts(hosted), "layouts")
     kept = [pages[c] for c in pages.columns if c != "text"]
-    text = _main_text(pages[html_col], agreed["path"]).alias("text")
+    text = _main_text(pages[html_col], agreed["path"], agreed["surroundings"], agreed["parts"]).alias("text")
     return pages.join(agreed, host_of(pages[url_col]) == agreed["host"], "left").select(*kept, text)
