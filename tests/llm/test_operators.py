@@ -358,13 +358,51 @@ def test_language_of_odd_rows(odd):
 
 def test_grammar_reads_context():
     insults = {"zorg": 5.0}
-    contexts = lambda text: [(kind, context) for kind, context, _ in toxicity.clause_matches(text.split(), insults)]
-    assert contexts("a zorg") == [("insult", "plain")]
-    assert contexts("you are a zorg") == contexts("zorg that you are") == [("insult", "aimed")]
-    assert contexts("you are not a zorg") == [("insult", "denied")]
-    assert contexts("she said he was a zorg") == [("insult", "reported")]
-    assert contexts("i will hurt you") == [("threat", "aimed")]
-    assert contexts("hurt feelings heal with time you know") == []
+    found = lambda text: [match for match, _ in toxicity.clause_matches(text.split(), insults)]
+    assert found("a zorg") == ["insult"]
+    assert found("you are a zorg") == found("zorg that you are") == ["aimed insult"]
+    assert found("you are not a zorg") == ["denied insult"]
+    assert found("she said he was a zorg") == found("she said he was not a zorg") == ["reported insult"]
+    assert found("i will hurt you") == ["threat"]
+    assert found("i will never hurt you") == ["denied threat"]
+    assert found("he said i will hurt you") == ["reported threat"]
+    assert found("hurt feelings heal with time you know") == []
+
+
+def test_composed_transducers_do_what_they_do_in_turn():
+    draw = random.Random(3)
+    for _ in range(300):
+        state, states = "", [""] * 4
+        for symbol in draw.choices(toxicity.WORDS, k=12):
+            state, result = toxicity.GRAMMAR.arcs[state, symbol]
+            for i, part in enumerate((toxicity.THREAT, toxicity.DENIAL, toxicity.SPEECH, toxicity.AIM)):
+                states[i], symbol = part.step(states[i], symbol)
+            assert result == symbol
+
+
+def test_denied_and_reported_insults_are_told_from_meant_ones(spark):
+    """Made-up clauses: with labels that follow their meaning, the grammar beats
+    a test for any learned word on texts that it hasn't seen."""
+    draw = random.Random(8)
+    plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    common = "are what a that all is was of some she he they".split()
+    meant = ["you are a {}", "what a {}", "{} that you are", "they are all {}"]
+    harmless = ["you are not a {}", "she said he was a {}", "nobody is a {}", "he wrote of some {}"]
+    docs, labels = [], []
+    for i in range(1500):
+        toxic, insulting = int(i % 3 == 0), i % 3 == 0 or i % 30 == 1
+        clauses = [" ".join(draw.choices(plain, k=8) + draw.choices(common, k=3)) for _ in range(4)]
+        if insulting:
+            clauses.insert(draw.randrange(5), draw.choice(meant if toxic else harmless).format(draw.choice(["zorg", "blarf", "quib"])))
+        docs.append((i, ". ".join(clauses)))
+        labels.append((i, toxic))
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    model = toxicity.fit_toxicity(documents, spark.createDataFrame(labels[:900], "doc_id long, toxic int"))
+    assert {"zorg", "blarf", "quib"} <= set(model.insults)
+    unseen = [(text, toxic) for (_, text), (_, toxic) in zip(docs[900:], labels[900:], strict=True)]
+    by_grammar = sum((model.score(text) >= 0.5) == bool(toxic) for text, toxic in unseen)
+    by_word = sum(any(w in text for w in ("zorg", "blarf", "quib")) == bool(toxic) for text, toxic in unseen)
+    assert by_grammar == len(unseen) > by_word
 
 
 def test_toxicity_of_held_out_texts(spark):

@@ -1,21 +1,25 @@
 """Toxicity of texts by a weighted grammar over clauses.
 
 Words are read as symbols: an insult, a word of harm, a target, a negation, a
-verb of speech. Small automata run side by side over a clause and give each
-insult or threat its context: aimed at someone, denied, reported, or plain.
-Insults and their weights are learned from labelled texts, and so is what a
-match in each context counts.
+verb of speech. Four transducers rewrite them: harm to a target becomes a threat,
+insults and threats are denied or reported by what stands before them, and
+insults are aimed by targets around them. Composed into one, they read a clause
+in a single pass. Insults and their weights are learned from labelled texts, and
+so is what each kind of match counts.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from tillroll.llm.common import staged
 
@@ -31,40 +35,89 @@ SYMBOLS = {
 }
 SYMBOL_OF = {word: symbol for symbol, words in SYMBOLS.items() for word in words.split()}
 
-# Automata as (state, symbol) -> state; "*" is any other symbol. A state lasts
-# to the end of the clause unless "*" leads on.
-AIMED = {("", "target"): "aimed"}
-DENIED = {("", "not"): "3", ("3", "*"): "2", ("2", "*"): "1", ("1", "*"): ""} | {(s, "not"): "3" for s in "321"}
-REPORTED = {("", "say"): "reported"}
-THREAT = {("", "harm"): "2", ("2", "*"): "1", ("1", "*"): ""} | {(s, "target"): "threat" for s in "21"} | {("threat", "*"): ""}
-
-CONTEXTS = ("plain", "aimed", "denied", "reported")
-# What a match counts before labels say otherwise, by context; first the bias.
-PRIOR = np.array([-3.0, 2.0, 2.5, 0.5, 0.5, 2.0, 2.5, 0.5, 0.5])
-THREAT_WEIGHT = 3.0
 
 
-def _step(automaton: dict[tuple[str, str], str], state: str, symbol: str) -> str:
-    return automaton.get((state, symbol), automaton.get((state, "*"), state))
+@dataclass(frozen=True)
+class Transducer:
+    """Rewrites a clause symbol by symbol. ``arcs`` lead from (state, symbol) to
+    (state, what the symbol becomes); ``*`` stands for any other symbol, which
+    stays as it is. Without an arc, state and symbol stay. The start is ``""``."""
+
+    arcs: dict[tuple[str, str], tuple[str, str]]
+
+    def step(self, state: str, symbol: str) -> tuple[str, str]:
+        if (state, symbol) in self.arcs:
+            return self.arcs[state, symbol]
+        return self.arcs.get((state, "*"), (state, "*"))[0], symbol
+
+
+def compose(first: Transducer, second: Transducer, symbols: Iterable[str]) -> Transducer:
+    """One transducer that does what ``second`` makes of ``first``'s output.
+    States are pairs; only those that can be reached are built."""
+    arcs, seen, open_states = {}, {("", "")}, [("", "")]
+
+    def name(pair: tuple[str, str]) -> str:
+        return "/".join(pair) if any(pair) else ""
+
+    while open_states:
+        state = open_states.pop()
+        for symbol in symbols:
+            left, between = first.step(state[0], symbol)
+            right, result = second.step(state[1], between)
+            arcs[name(state), symbol] = name((left, right)), result
+            if (left, right) not in seen:
+                seen.add((left, right))
+                open_states.append((left, right))
+    return Transducer(arcs)
+
+
+# A word of harm and a target at most two words on are a threat.
+THREAT = Transducer(
+    {("", "harm"): ("2", "harm"), ("2", "*"): ("1", "*"), ("1", "*"): ("", "*"), ("1", "harm"): ("2", "harm")}
+    | {(state, "target"): ("", "threat") for state in "21"}
+)
+# A denial reaches three words ahead.
+DENIAL = Transducer(
+    {("", "not"): ("3", "not"), ("3", "*"): ("2", "*"), ("2", "*"): ("1", "*"), ("1", "*"): ("", "*")}
+    | {(state, "not"): ("3", "not") for state in "321"}
+    | {(state, "insult"): ("3", "denied insult") for state in "321"}
+    | {(state, "threat"): ("", "denied threat") for state in "321"}
+)
+# What follows a verb of speech, up to the end of the clause, is another's word.
+SPEECH = Transducer(
+    {("", "say"): ("said", "say")}
+    | {("said", f"{denied}{kind}"): ("said", f"reported {kind}") for denied in ("", "denied ") for kind in ("insult", "threat")}
+)
+# An insult is aimed at a target before it, or by one that comes later.
+AIM = Transducer(
+    {("", "target"): ("aimed", "target"), ("", "insult"): ("insulted", "insult"), ("insulted", "target"): ("aimed", "late target")}
+    | {("aimed", "insult"): ("aimed", "aimed insult")}
+)
+WORDS = ("insult", "harm", "target", "not", "say", "other")
+GRAMMAR = reduce(lambda first, second: compose(first, second, WORDS), (THREAT, DENIAL, SPEECH, AIM))
+
+MATCHES = (
+    "insult", "aimed insult", "denied insult", "reported insult", "threat", "denied threat", "reported threat",
+)
+# What a match counts before labels say otherwise; first the bias.
+PRIOR = np.array([-3.0, 2.0, 2.5, 0.5, 0.5, 2.5, 0.5, 0.5])
+THREAT_WEIGHT = 3.0
 
 
-def clause_matches(words: list[str], insults: dict[str, float]) -> list[tuple[str, str, float]]:
-    """Matches of one clause: ``insult`` or ``threat``, its context, its weight.
-    A denial reaches three words ahead; a target may stand anywhere."""
-    aimed = denied = reported = threat = ""
-    found = []
+def clause_matches(words: list[str], insults: dict[str, float]) -> list[tuple[str, float]]:
+    """What the grammar finds in one clause, with the weight of each match."""
+    state, found = "", []
     for word in words:
-        symbol = "insult" if word in insults else SYMBOL_OF.get(word, "other")
-        threat = _step(THREAT, threat, symbol)
-        if symbol == "insult" or threat == "threat":
-            context = "reported" if reported else "denied" if denied else "plain"
-            found.append(("insult", context, insults[word]) if symbol == "insult" else ("threat", context, THREAT_WEIGHT))
-        aimed, denied, reported = _step(AIMED, aimed, symbol), _step(DENIED, denied, symbol), _step(REPORTED, reported, symbol)
-    return [(kind, "aimed" if aimed and context == "plain" else context, weight) for kind, context, weight in found]
+        state, result = GRAMMAR.arcs[state, "insult" if word in insults else SYMBOL_OF.get(word, "other")]
+        if result == "late target":
+            found = [("aimed insult" if match == "insult" else match, weight) for match, weight in found]
+        elif result in MATCHES:
+            found.append((result, insults.get(word, THREAT_WEIGHT)))
+    return found
 
 
 def text_features(text: str | None, insults: dict[str, float]) -> np.ndarray:
-    """1, then the weight matched by kind and context, on a logarithmic scale."""
+    """1, then the weight of each kind of match, on a logarithmic scale."""
     totals = np.zeros(len(PRIOR))
     tokens = TOKEN.findall((text or "").lower())
     telling = [i for i, t in enumerate(tokens) if t in insults or SYMBOL_OF.get(t) == "harm"]
@@ -78,8 +131,8 @@ def text_features(text: str | None, insults: dict[str, float]) -> np.ndarray:
         done = i
         while done < len(tokens) and tokens[done] not in CLAUSE_END:
             done += 1
-        for kind, context, weight in clause_matches(tokens[first:done], insults):
-            totals[1 + 4 * (kind == "threat") + CONTEXTS.index(context)] += weight
+        for match, weight in clause_matches(tokens[first:done], insults):
+            totals[1 + MATCHES.index(match)] += weight
     totals = np.log1p(totals)
     totals[0] = 1
     return totals
@@ -87,7 +140,7 @@ def text_features(text: str | None, insults: dict[str, float]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """Weights of insults, and of matches by kind and context."""
+    """Weights of insults, and of each kind of match."""
 
     insults: dict[str, float]
     weights: np.ndarray
@@ -96,21 +149,33 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-text_features(text, self.insults) @ self.weights)))
 
 
-def learn_insults(sample: DataFrame, least_evidence: float = 40.0, most_words: int = 5000) -> dict[str, float]:
+@F.pandas_udf(ArrayType(StringType()))
+def _word_uses(texts: pd.Series) -> pd.Series:
+    """Each text's words followed by their neighbours where they are first used.
+    Words that the grammar reads as other symbols are left out."""
+    found = []
+    for text in texts:
+        words = [w for w in TOKEN.findall(text.lower()) if w not in CLAUSE_END]
+        uses: dict[str, str] = {}
+        for before, word, after in zip(["", *words], words, [*words[1:], ""], strict=False):
+            if word not in SYMBOL_OF:
+                uses.setdefault(word, f"{word} {before} {after}")
+        found.append(list(uses.values()))
+    return pd.Series(found)
+
+
+def learn_insults(sample: DataFrame, least_evidence: float = 20.0) -> dict[str, float]:
     """Words that mark toxic texts, with their log odds.
 
     ``sample`` has ``text`` and ``toxic`` (0 or 1). A word counts once for each
-    different word before it, so that copies and shared passages, however many,
-    add nothing. Evidence is the likelihood ratio statistic against the word
-    falling on toxic texts by chance.
+    text, and once for all texts in which it first stands between the same
+    words, so that copies and shared passages, however many, add nothing.
+    Evidence is the likelihood ratio statistic against the word falling on toxic
+    texts by chance; at 20, that happens to one word in 100,000.
     """
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
-    before = F.concat(F.array(F.lit("")), "words")
     uses = (
-        sample.select("toxic", words.alias("words"))
-        .select("toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), before.alias("before"))).alias("use"))
-        .where("use.word is not null")
-        .select("toxic", "use.word", F.xxhash64("use.before").alias("before"))
+        sample.select("toxic", F.explode(_word_uses("text")).alias("use"))
+        .select("toxic", F.substring_index("use", " ", 1).alias("word"), F.xxhash64("use").alias("use"))
         .distinct()
     )
     counts = staged(uses.groupBy("word").agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b")), "words")
@@ -121,8 +186,8 @@ def learn_insults(sample: DataFrame, least_evidence: float = 40.0, most_words: i
     n, a, b = F.col("a") + F.col("b"), F.col("a"), F.col("b")
     evidence = 2 * (a * F.ln(a / (n * share)) + F.when(b > 0, b * F.ln(b / (n * (1 - share)))).otherwise(0))
     odds = F.ln((a + 0.5) / (b + 0.5)) - float(np.log(toxic / clean))
-    telling = counts.where((a > 0) & (evidence >= least_evidence) & (odds >= 2)).select("word", odds.alias("weight"), evidence.alias("evidence"))
-    return {r["word"]: r["weight"] for r in telling.orderBy(F.desc("evidence"), "word").limit(most_words).collect()}
+    telling = counts.where((a > 0) & (evidence >= least_evidence) & (odds >= 2)).select("word", odds.alias("weight"))
+    return {r["word"]: r["weight"] for r in telling.collect()}
 
 
 def fit_toxicity(
