@@ -57,6 +57,9 @@ CASES = [
     (streams.stream_monthly_totals, sql.MESSAGE_MONTH_TOTALS_SQL),
     (transactions.transactions_clean_table, sql.CLEAN_SALES_SQL),
     (transactions.product_sales_ranking, sql.PRODUCT_RANKING_SQL),
+    (transactions.transactions_outliers, sql.SALE_OUTLIERS_SQL),
+    (transactions.transactions_gaps_filled, sql.SALE_GAPS_FILLED_SQL),
+    (transactions.revenue_nowcast, sql.REVENUE_NOWCAST_SQL),
     (history.series_validity_table, sql.VALIDITY_SQL),
     (series.series_year_to_date, sql.YEAR_TO_DATE_SQL),
     (series.raw_text_table_discovery, sql.RAW_TEXT_SQL),

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import logging
 import math
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import growth, marts, summaries
+from tillroll.operators import growth, marts, nowcast, repairs, summaries
 from tillroll.operators import transactions as tx
 from tillroll.schemas import MONTHLY_AGGREGATE_SCHEMA
 from tillroll.session import fresh_dir
@@ -140,6 +141,23 @@ def product_sales_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.product_ranking(tx.clean_sales(sales(spark, data_dir)))
 
 
+def transactions_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose quantity or price is far from what their product usually has."""
+    return repairs.outliers(tx.clean_sales(sales(spark, data_dir)))
+
+
+def transactions_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of clean sales with missing categories and prices filled from
+    other sales of the same product."""
+    return repairs.fill_gaps(transactions_clean_table(spark, data_dir))
+
+
+def revenue_nowcast(spark: SparkSession, data_dir: str, today: date = date(2024, 12, 31)) -> DataFrame:
+    """Revenue per category and month as known on a day, and what it will come to
+    once late files are in."""
+    return nowcast.revenue_nowcast(tx.clean_sales(sales(spark, data_dir)), today)
+
+
 def take_in_summaries(txns: DataFrame, path: str) -> DataFrame:
     """Store a summary of each sale file in ``txns`` that has none at ``path``
     yet, and return all summaries. Only new files' rows are summarised, so
