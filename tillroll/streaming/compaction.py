@@ -85,7 +85,9 @@ def _write_merged(spark: SparkSession, new: DataFrame, table: str | None, folder
     grown = pieces.join(new.select(*MONTH).distinct(), MONTH, "left_semi")
     piece = F.pmod(F.xxhash64("category", "sales", "date"), "pieces")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows.join(grown, MONTH).repartition(tasks, *MONTH, piece).select(*RECORD_COLUMNS).write.partitionBy(*MONTH).parquet(folder)
+    # By range, large months get a task each; by hash, several could share one.
+    dealt = rows.join(F.broadcast(grown), MONTH).withColumn("piece", piece).repartitionByRange(tasks, *MONTH, "piece")
+    dealt.select(*RECORD_COLUMNS).write.partitionBy(*MONTH).parquet(folder)
 
     written = _files(spark.read.schema(STREAM_RECORD_DDL).parquet(folder)).collect()
     folders = {(row.year, row.month): row.folder for row in older + written}
