@@ -3,9 +3,13 @@ import os
 
 import pytest
 
-from tillroll.operators import growth, marts
+from tillroll.operators import common, growth, marts
 from tillroll.operators import transactions as tx
-from tillroll.plans.transactions import read_incremental_aggregate, run_incremental_batch, run_monthly_aggregate_job
+from tillroll.plans.transactions import (
+    read_incremental_aggregate,
+    run_incremental_batch,
+    run_monthly_aggregate_job,
+)
 from tillroll.sources.transactions import read_sale_csv
 
 SCHEMA = "id bigint, product string, category string, quantity int, unit_price double, sale_date string, source_file string"
@@ -213,3 +217,25 @@ def test_incremental_run_without_a_cap_takes_every_file(spark, tmp_dir):
     assert run_incremental_batch(spark, df, state) == 0
     got = by_key(read_incremental_aggregate(spark, state), "category", "year", "month")
     assert got[("Garden", 2024, 1)].transaction_count == 4
+
+
+def sale_copies(spark, sales):
+    """Made-up sales, each written twice."""
+    return spark.range(2 * sales).selectExpr(
+        f"id % {sales} AS id", "'p' AS product", "' Toys' AS category", "2 AS quantity", "1.5D AS unit_price",
+        "concat('2024-12-0', id % 9 + 1) AS sale_date", "'landing/sales/upload_date=2024-12-01/batch-1.csv' AS source_file",
+    )
+
+
+def plan_below(df, exchange):
+    """What runs before the rows of ``df`` are dealt out by ``exchange``."""
+    plan = df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+    assert exchange in plan
+    return plan.split(exchange)[-1]
+
+
+def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 10)
+    once = tx.drop_exact_repeats(sale_copies(spark, 100))
+    assert once.count() == 100 and once.rdd.getNumPartitions() == 20
+    assert "Aggregate" not in plan_below(once, "hashpartitioning(id")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_in_path, first_of_month, sale_day, strict_iso_date
 from tillroll.functions.numbers import exact_sum
-from tillroll.operators.common import keep_where
+from tillroll.operators.common import bring_together, keep_where
 
 GROUP_KEYS = ("category", "year", "month")
 
@@ -57,8 +57,12 @@ def merge_monthly_aggregates(aggregates: DataFrame) -> DataFrame:
 
 
 def drop_exact_repeats(txns: DataFrame) -> DataFrame:
-    """One row per sale id; rows sharing an id are identical copies."""
-    return txns.dropDuplicates(["id"])
+    """One row per sale id; rows sharing an id are identical copies.
+
+    Copies are rare, so rows are brought together first and compared once,
+    rather than sorted by the task that reads them as well.
+    """
+    return bring_together(txns, ["id"]).dropDuplicates(["id"])
 
 
 def upload_date(source_file: Column | str = "source_file") -> Column:
@@ -123,10 +127,10 @@ def one_spelling(category: Column | str) -> Column:
     return F.lower(F.trim(c, F.lit(SPELLING_SPACE_CHARS)))
 
 
-def clean_sales(txns: DataFrame) -> DataFrame:
-    """Each sale once, with one spelling per category (NULL if blank), a real
-    date and its revenue. No sale is left out for a value that is missing."""
-    return drop_exact_repeats(txns).select(
+def typed_sales(txns: DataFrame) -> DataFrame:
+    """Sale rows with one spelling per category (NULL if blank), a real date and
+    their revenue. No row is left out for a value that is missing."""
+    return txns.select(
         "id",
         "product",
         F.nullif(one_spelling("category"), F.lit("")).alias("category"),
@@ -138,6 +142,22 @@ def clean_sales(txns: DataFrame) -> DataFrame:
     )
 
 
+def clean_sales(txns: DataFrame) -> DataFrame:
+    """Each sale once, as :func:`typed_sales` gives it."""
+    return typed_sales(drop_exact_repeats(txns))
+
+
+def clean_sales_by_month(txns: DataFrame) -> DataFrame:
+    """:func:`clean_sales` with ``year`` and ``month`` of the sale, in their order.
+
+    Copies of a sale share its month, so one shuffle serves both to find them
+    and to bring months together.
+    """
+    order = ["year", "month", "id"]
+    by_month = typed_sales(txns).withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
+    return bring_together(by_month, order, in_order=True).dropDuplicates(order)
+
+
 def product_ranking(sales: DataFrame) -> DataFrame:
     """Every product's quantity and revenue within its year and category, its
     rank by revenue (equal revenues share one) and its share of the total.
