@@ -9,6 +9,7 @@ from tillroll.plans.transactions import (
     read_incremental_aggregate,
     run_incremental_batch,
     run_monthly_aggregate_job,
+    write_clean_sales,
 )
 from tillroll.sources.transactions import read_sale_csv
 
@@ -239,3 +240,11 @@ def test_copies_are_removed_by_tasks_of_bounded_size(spark, monkeypatch):
     once = tx.drop_exact_repeats(sale_copies(spark, 100))
     assert once.count() == 100 and once.rdd.getNumPartitions() == 20
     assert "Aggregate" not in plan_below(once, "hashpartitioning(id")
+
+
+def test_clean_sales_are_dealt_out_once(spark, tmp_dir):
+    by_month = tx.clean_sales_by_month(sale_copies(spark, 100))
+    assert "Exchange" not in plan_below(by_month, "rangepartitioning(year")
+    stored = write_clean_sales(sale_copies(spark, 100), f"{tmp_dir}/clean")
+    assert stored.count() == stored.select("id").distinct().count() == 100
+    assert {r.category for r in stored.collect()} == {"toys"}

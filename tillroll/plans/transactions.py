@@ -125,10 +125,9 @@ def write_clean_sales(txns: DataFrame, path: str) -> DataFrame:
     """Replace the table of clean sales at ``path``, partitioned by sale year and
     month, and read it back. Months are spread over as many tasks as their size
     asks for."""
-    cleaned = tx.clean_sales(txns)
-    by_month = cleaned.withColumns({"year": F.year("sale_date"), "month": F.month("sale_date")})
-    by_month.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(path)
-    return txns.sparkSession.read.schema(by_month.schema).parquet(path).select(*cleaned.columns)
+    cleaned = tx.clean_sales_by_month(txns)
+    cleaned.write.mode("overwrite").partitionBy("year", "month").parquet(path)
+    return txns.sparkSession.read.schema(cleaned.schema).parquet(path).drop("year", "month")
 
 
 def transactions_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
