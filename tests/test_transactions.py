@@ -248,3 +248,8 @@ def test_clean_sales_are_dealt_out_once(spark, tmp_dir):
     stored = write_clean_sales(sale_copies(spark, 100), f"{tmp_dir}/clean")
     assert stored.count() == stored.select("id").distinct().count() == 100
     assert {r.category for r in stored.collect()} == {"toys"}
+
+
+def test_clean_table_sorts_no_rows_before_they_are_dealt_out(spark):
+    below = plan_below(tx.clean_sales_by_month(sale_copies(spark, 100)), "rangepartitioning(year")
+    assert "Aggregate" not in below and "Sort" not in below
