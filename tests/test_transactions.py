@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from tillroll.operators import common, growth, marts
+from tillroll.operators import common, growth, marts, summaries
 from tillroll.operators import transactions as tx
 from tillroll.plans.transactions import (
     read_incremental_aggregate,
@@ -253,3 +253,9 @@ def test_clean_sales_are_dealt_out_once(spark, tmp_dir):
 def test_clean_table_sorts_no_rows_before_they_are_dealt_out(spark):
     below = plan_below(tx.clean_sales_by_month(sale_copies(spark, 100)), "rangepartitioning(year")
     assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_summaries_sort_no_rows_before_copies_meet(spark):
+    summary = summaries.summarise_files(tx.clean_sales(sale_copies(spark, 20)))
+    assert [r.sales for r in summary.collect()] == [20]
+    assert "Aggregate" not in plan_below(summary, "hashpartitioning(id")
