@@ -1,9 +1,10 @@
 import csv
 import os
+from datetime import date
 
 import pytest
 
-from tillroll.operators import common, growth, marts, summaries
+from tillroll.operators import common, growth, marts, nowcast, summaries
 from tillroll.operators import transactions as tx
 from tillroll.plans.transactions import (
     read_incremental_aggregate,
@@ -259,3 +260,9 @@ def test_summaries_sort_no_rows_before_copies_meet(spark):
     summary = summaries.summarise_files(tx.clean_sales(sale_copies(spark, 20)))
     assert [r.sales for r in summary.collect()] == [20]
     assert "Aggregate" not in plan_below(summary, "hashpartitioning(id")
+
+
+def test_nowcast_counts_copies_once(spark):
+    sales = tx.clean_sales(sale_copies(spark, 20))
+    assert [r.known_revenue for r in nowcast.revenue_nowcast(sales, date(2024, 12, 31)).collect()] == [60.0]
+    assert "Aggregate" not in plan_below(sales.select("category", "sale_date", "revenue", "source_file"), "hashpartitioning(id")
