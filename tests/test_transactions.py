@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tillroll.operators import common, growth, marts, nowcast, summaries
+from tillroll.operators import common, growth, marts, nowcast, repairs, summaries
 from tillroll.operators import transactions as tx
 from tillroll.plans.transactions import (
     read_incremental_aggregate,
@@ -266,3 +266,9 @@ def test_nowcast_counts_copies_once(spark):
     sales = tx.clean_sales(sale_copies(spark, 20))
     assert [r.known_revenue for r in nowcast.revenue_nowcast(sales, date(2024, 12, 31)).collect()] == [60.0]
     assert "Aggregate" not in plan_below(sales.select("category", "sale_date", "revenue", "source_file"), "hashpartitioning(id")
+
+
+def test_prices_by_day_sort_no_sales_before_they_are_dealt_out(spark):
+    sales = tx.typed_sales(sale_copies(spark, 20)).selectExpr("id", "string(id) AS product", "unit_price", "sale_date")
+    below = plan_below(repairs.prices_by_day(sales), "hashpartitioning(product")
+    assert "Aggregate" not in below and "Sort" not in below

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.common import bring_together
+
 FAR_OFF = 10  # times the usual value, or one part in so many of it
 
 
@@ -51,10 +53,13 @@ def prices_by_day(sales: DataFrame) -> DataFrame:
     of the latest day with a price above 0 up to then, or else of the next one.
     Of several sales on one day, the greatest id tells the price.
 
-    The window runs over a product's days, not its sales.
+    Sales are dealt out by product and day before they are compared, so that no
+    task holds all that it has read. The window runs over a product's days, not
+    its sales.
     """
-    days = sales.where("product is not null and sale_date is not null").groupBy("product", "sale_date").agg(
-        F.max(F.when(F.col("unit_price") > 0, F.struct("id", "unit_price")))["unit_price"].alias("price")
+    dated = sales.where("product is not null and sale_date is not null").select("product", "sale_date", "id", "unit_price")
+    days = bring_together(dated, ["product", "sale_date"]).groupBy("product", "sale_date").agg(
+        F.max_by("unit_price", F.when(F.col("unit_price") > 0, F.col("id"))).alias("price")
     )
     by_day = Window.partitionBy("product").orderBy("sale_date")
     before = F.last("price", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
