@@ -272,3 +272,9 @@ def test_prices_by_day_sort_no_sales_before_they_are_dealt_out(spark):
     sales = tx.typed_sales(sale_copies(spark, 20)).selectExpr("id", "string(id) AS product", "unit_price", "sale_date")
     below = plan_below(repairs.prices_by_day(sales), "hashpartitioning(product")
     assert "Aggregate" not in below and "Sort" not in below
+
+
+def test_few_tasks_are_not_merged_into_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    once = tx.clean_sales(sale_copies(spark, 150))
+    assert once.count() == 150 and once.rdd.getNumPartitions() == 3
