@@ -278,3 +278,9 @@ def test_few_tasks_are_not_merged_into_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     once = tx.clean_sales(sale_copies(spark, 150))
     assert once.count() == 150 and once.rdd.getNumPartitions() == 3
+
+
+def test_nowcast_reads_sales_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
+    sales = tx.clean_sales(sale_copies(spark, 100)).select("category", "sale_date", "revenue", "source_file")
+    assert sales.count() == 100 and sales.rdd.getNumPartitions() == 2
