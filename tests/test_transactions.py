@@ -3,6 +3,7 @@ import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.operators import common, growth, marts, nowcast, repairs, summaries
 from tillroll.operators import transactions as tx
@@ -284,3 +285,10 @@ def test_nowcast_reads_sales_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(common, "ROWS_PER_TASK", 100)
     sales = tx.clean_sales(sale_copies(spark, 100)).select("category", "sale_date", "revenue", "source_file")
     assert sales.count() == 100 and sales.rdd.getNumPartitions() == 2
+
+
+def test_nowcast_deals_out_upload_dates_not_paths(spark):
+    path = F.concat(F.lit("landing/sales/upload_date=2024-12-01/batch-"), "id", F.lit(".csv"))
+    sales = nowcast.uploaded_sales(sale_copies(spark, 20).withColumn("source_file", path))
+    assert [r.known_revenue for r in nowcast.revenue_nowcast(sales, date(2024, 12, 31)).collect()] == [60.0]
+    assert "AS upload_date" in plan_below(sales, "hashpartitioning(id")

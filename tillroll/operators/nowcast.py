@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import exact_sum
-from tillroll.operators.transactions import upload_date
+from tillroll.operators.transactions import drop_exact_repeats, typed_sales, upload_date
 
 
 def _months(day: Column) -> Column:
@@ -33,16 +33,26 @@ def growth_factors(cells: DataFrame) -> DataFrame:
     return sums.select(F.col("k").alias("age"), F.product(ratio).over(Window.orderBy(F.desc("k"))).alias("factor"))
 
 
+def uploaded_sales(txns: DataFrame) -> DataFrame:
+    """Each sale once, with what the estimate needs of it.
+
+    The upload date takes the place of the much longer file path before copies
+    meet, so that tasks that deal out many millions of sales hold less.
+    """
+    return drop_exact_repeats(typed_sales(txns).select("id", "category", "sale_date", "revenue", upload_date().alias("upload_date")))
+
+
 def revenue_nowcast(sales: DataFrame, today: date) -> DataFrame:
     """Known, estimated and final revenue per category and sale month.
 
-    ``sales`` are clean sales. Known are those in files uploaded up to ``today``;
+    ``sales`` are clean sales or :func:`uploaded_sales`. Known are those in files uploaded up to ``today``;
     the estimate rests on them alone. ``final_revenue`` also counts later files,
     to show how good the estimate was. Sales after the month of ``today`` and
     files without an upload date in their path don't count as known.
     """
     this_month = 12 * today.year + today.month
-    month, upload = _months(F.col("sale_date")), upload_date()
+    month = _months(F.col("sale_date"))
+    upload = F.col("upload_date") if "upload_date" in sales.columns else upload_date()
     cells = (
         sales.where(F.col("revenue").isNotNull() & (month <= this_month))
         .groupBy(

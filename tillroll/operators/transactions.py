@@ -143,8 +143,12 @@ def typed_sales(txns: DataFrame) -> DataFrame:
 
 
 def clean_sales(txns: DataFrame) -> DataFrame:
-    """Each sale once, as :func:`typed_sales` gives it."""
-    return typed_sales(drop_exact_repeats(txns))
+    """Each sale once, as :func:`typed_sales` gives it.
+
+    Sales are typed before copies meet, so that dates are read once per row,
+    however often a query uses them.
+    """
+    return drop_exact_repeats(typed_sales(txns))
 
 
 def clean_sales_by_month(txns: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def transactions_gaps_filled(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_nowcast(spark: SparkSession, data_dir: str, today: date = date(2024, 12, 31)) -> DataFrame:
     """Revenue per category and month as known on a day, and what it will come to
     once late files are in."""
-    return nowcast.revenue_nowcast(tx.clean_sales(sales(spark, data_dir)), today)
+    return nowcast.revenue_nowcast(nowcast.uploaded_sales(sales(spark, data_dir)), today)
 
 
 def take_in_summaries(txns: DataFrame, path: str) -> DataFrame:
