@@ -292,3 +292,8 @@ def test_nowcast_deals_out_upload_dates_not_paths(spark):
     sales = nowcast.uploaded_sales(sale_copies(spark, 20).withColumn("source_file", path))
     assert [r.known_revenue for r in nowcast.revenue_nowcast(sales, date(2024, 12, 31)).collect()] == [60.0]
     assert "AS upload_date" in plan_below(sales, "hashpartitioning(id")
+
+
+def test_monthly_aggregate_reads_dates_without_a_pattern(spark):
+    plan = tx.monthly_aggregate(sale_copies(spark, 20))._jdf.queryExecution().optimizedPlan().toString()
+    assert "as date" in plan.lower() and "gettimestamp" not in plan.lower()
